@@ -102,3 +102,22 @@ def duration_minutes(start: str = PICKUP, end: str = DROPOFF) -> Column:
     """Dropoff minus pickup in fractional minutes, microsecond precise."""
     micros = F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
     return micros / F.lit(60_000_000.0)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_as_utc(ts: Column | str) -> Column:
+    """A naive wall-clock timestamp as the instant with the same clock reading in UTC.
+
+    Exact and independent of the session time zone (no daylight-saving gaps),
+    for APIs that need an instant, such as streaming watermarks.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c))
+
+
+def utc_as_wall_clock(ts: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_as_utc`."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH).cast("timestamp_ntz"))

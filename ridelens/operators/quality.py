@@ -6,6 +6,8 @@ table are computed together, never by re-reading it once per number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +38,19 @@ def table_profile(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(F.inline(entries), F.col("rows"))
 
 
-def null_counts(df: DataFrame) -> DataFrame:
+def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """NULLs per column, one row per column in schema order; NaN is not NULL.
 
-    One pass: a ``count_if`` per column in a single global aggregate, then unpivoted.
+    One pass: a ``count_if`` per column in a single aggregate, then unpivoted.
+    ``by`` names grouping columns that lead the result and are not profiled.
     """
-    names = df.columns
-    sums = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(names)])
+    names = [c for c in df.columns if c not in by]
+    sums = df.groupBy(*by).agg(
+        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(names)])
     entries = F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("nulls")) for i, c in enumerate(names)
     ])
-    return sums.select(F.inline(entries))
+    return sums.select(*by, F.inline(entries))
 
 
 def clean(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
@@ -66,7 +70,8 @@ def _alive_flags(rules: list[tuple[str, Column]]) -> list[Column]:
     return alive
 
 
-def cleaning_report(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
+def cleaning_report(df: DataFrame, rules: list[tuple[str, Column]] | None = None,
+                    by: Sequence[str] = ()) -> DataFrame:
     """Account for every dropped row, rule by rule, in one scan.
 
     Six rows for four rules: step 0 is all rows, step k counts rows alive at
@@ -81,7 +86,7 @@ def cleaning_report(df: DataFrame, rules: list[tuple[str, Column]] | None = None
         aggs.append(F.count_if(a & ~pred).alias(f"f{k}"))
         aggs.append(F.count_if(a & pred.isNull()).alias(f"n{k}"))
     aggs.append(F.count_if(F.coalesce(all_rules_pass(rules), F.lit(False))).alias("after"))
-    totals = df.agg(*aggs)
+    totals = df.groupBy(*by).agg(*aggs)
 
     def step(no: int, label: str, rows: Column, nulls: Column) -> Column:
         return F.struct(F.lit(no).cast("int").alias("step_no"), F.lit(label).alias("step"),
@@ -91,7 +96,7 @@ def cleaning_report(df: DataFrame, rules: list[tuple[str, Column]] | None = None
     steps = [step(0, ROWS_BEFORE, F.col("before"), zero)]
     steps += [step(k, label, F.col(f"f{k}"), F.col(f"n{k}")) for k, (label, _) in enumerate(rules, start=1)]
     steps.append(step(len(rules) + 1, ROWS_AFTER, F.col("after"), zero))
-    return totals.select(F.inline(F.array(*steps)))
+    return totals.select(*by, F.inline(F.array(*steps)))
 
 
 def cleaning_summary(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ one row per zone), never over trips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,15 +62,20 @@ def with_tip_pct(df: DataFrame, col: str = "tip_pct") -> DataFrame:
 
 # Demand by time -------------------------------------------------------------
 
-def trips_by_hour(clean: DataFrame) -> DataFrame:
-    """Clean trips per pickup hour, in hour order."""
-    return clean.groupBy(pickup_hour().alias("pickup_hour")).agg(_count()).orderBy("pickup_hour")
+def trips_by_hour(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Clean trips per pickup hour, in hour order.
+
+    ``by`` names extra grouping columns (for example a month) that lead the
+    result; the reports of every group are then computed in one pass.
+    """
+    return (clean.groupBy(*by, pickup_hour().alias("pickup_hour")).agg(_count())
+            .orderBy(*by, "pickup_hour"))
 
 
-def trips_by_day(clean: DataFrame) -> DataFrame:
+def trips_by_day(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clean trips per weekday (raw totals), Monday first."""
-    per_day = clean.groupBy(weekday_index().alias("_d")).agg(_count())
-    return per_day.orderBy("_d").select(_day_name(F.col("_d")).alias("pickup_day"), TRIPS)
+    per_day = clean.groupBy(*by, weekday_index().alias("_d")).agg(_count())
+    return per_day.orderBy(*by, "_d").select(*by, _day_name(F.col("_d")).alias("pickup_day"), TRIPS)
 
 
 def trips_by_day_hour(clean: DataFrame) -> DataFrame:
@@ -85,12 +92,12 @@ def daily_trip_counts(clean: DataFrame) -> DataFrame:
         "pickup_date", _day_name(F.weekday(F.col("pickup_date"))).alias("pickup_day"), TRIPS)
 
 
-def avg_fare_distance_by_hour(clean: DataFrame) -> DataFrame:
+def avg_fare_distance_by_hour(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean fare and distance per pickup hour, rounded to 2 decimals after averaging."""
-    return (clean.groupBy(pickup_hour().alias("pickup_hour"))
+    return (clean.groupBy(*by, pickup_hour().alias("pickup_hour"))
             .agg(round_half_up(F.avg("fare_amount")).alias("avg_fare"),
                  round_half_up(F.avg("trip_distance")).alias("avg_distance"))
-            .orderBy("pickup_hour"))
+            .orderBy(*by, "pickup_hour"))
 
 
 def trip_duration_by_hour(clean: DataFrame) -> DataFrame:
@@ -118,33 +125,35 @@ def fare_quantiles_by_hour(clean: DataFrame, accuracy: int = 10_000) -> DataFram
 
 # Payments and tips ----------------------------------------------------------
 
-def payment_distribution(clean: DataFrame) -> DataFrame:
+def payment_distribution(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clean trips per payment label and their share of all clean trips (2 decimals).
 
-    Largest first, ties by label.
+    Largest first, ties by label. The share's window runs over the (at most
+    eight) label rows of each group.
     """
-    per_label = clean.groupBy(payment_label().alias("payment")).agg(_count())
-    total = F.sum(TRIPS).over(Window.partitionBy())
-    return (per_label.select("payment", TRIPS, percent(F.col(TRIPS), total).alias("pct"))
-            .orderBy(F.desc(TRIPS), "payment"))
+    per_label = clean.groupBy(*by, payment_label().alias("payment")).agg(_count())
+    total = F.sum(TRIPS).over(Window.partitionBy(*by))
+    return (per_label.select(*by, "payment", TRIPS, percent(F.col(TRIPS), total).alias("pct"))
+            .orderBy(*by, F.desc(TRIPS), "payment"))
 
 
-def tip_pct_by_payment(clean: DataFrame) -> DataFrame:
+def tip_pct_by_payment(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean per-trip tip % (NULL tips left out) and all trips per payment label.
 
     Largest trip count first, ties by label.
     """
-    return (clean.groupBy(payment_label().alias("payment"))
+    return (clean.groupBy(*by, payment_label().alias("payment"))
             .agg(round_half_up(F.avg(tip_pct())).alias("avg_tip_pct"), _count())
-            .orderBy(F.desc(TRIPS), "payment"))
+            .orderBy(*by, F.desc(TRIPS), "payment"))
 
 
-def tip_pct_by_hour(clean: DataFrame, card_code: int = CARD_PAYMENT_CODE) -> DataFrame:
+def tip_pct_by_hour(clean: DataFrame, by: Sequence[str] = (),
+                    card_code: int = CARD_PAYMENT_CODE) -> DataFrame:
     """Mean per-trip tip % per pickup hour over card payments only."""
     return (clean.filter(F.col("payment_type") == F.lit(card_code))
-            .groupBy(pickup_hour().alias("pickup_hour"))
+            .groupBy(*by, pickup_hour().alias("pickup_hour"))
             .agg(round_half_up(F.avg(tip_pct())).alias("avg_tip_pct"))
-            .orderBy("pickup_hour"))
+            .orderBy(*by, "pickup_hour"))
 
 
 # Zones ----------------------------------------------------------------------
@@ -153,16 +162,23 @@ def _top_n(df: DataFrame, n: int, *order) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def top_pickup_zones(clean: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
+def top_pickup_zones(clean: DataFrame, zones: DataFrame, n: int = 10,
+                     by: Sequence[str] = ()) -> DataFrame:
     """The ``n`` busiest pickup ids (ties by id) with Zone and Borough names.
 
-    Counting happens before the join, and the top-n is taken per partition before
-    any row reaches a single task.
+    Counting happens before the join. Without ``by`` the top-n is taken inside
+    each partition before any row reaches a single task; with ``by`` a ranking
+    window runs over the per-(group, id) counts.
     """
-    per_id = clean.groupBy("PULocationID").agg(_count())
-    top = _top_n(per_id, n, F.desc(TRIPS), "PULocationID")
+    per_id = clean.groupBy(*by, "PULocationID").agg(_count())
+    if by:
+        w = Window.partitionBy(*by).orderBy(F.desc(TRIPS), "PULocationID")
+        top = per_id.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
+    else:
+        top = _top_n(per_id, n, F.desc(TRIPS), "PULocationID")
     named = with_zone_names(top, zones, "PULocationID")
-    return named.select("PULocationID", "Zone", "Borough", TRIPS).orderBy(F.desc(TRIPS), "PULocationID")
+    return (named.select(*by, "PULocationID", "Zone", "Borough", TRIPS)
+            .orderBy(*by, F.desc(TRIPS), "PULocationID"))
 
 
 def top_dropoff_zones(clean: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.functions.trips import PICKUP
 from ridelens.operators import quality, sampling, text, trips
 from ridelens.sources import files, schema, tables
 from ridelens.sources.lookup import normalize_missing
@@ -87,9 +86,8 @@ def duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_trips(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "dedup_trips", folder)
-    files.write_parquet(quality.deduplicate(tables.read_trips(spark, folder)), out)
-    return files.read_parquet(spark, out)
+    from ridelens.plans.extracts import write_deduplicated
+    return write_deduplicated(spark, tables.read_trips(spark, folder), job_dir(spark, "dedup_trips", folder))
 
 
 def out_of_period_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,3 +273,29 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     from ridelens.operators.heavy_hitters import approx_top_words as top
     return top(_stripped(spark, folder), n=20)
 
+
+
+# Jobs -----------------------------------------------------------------------
+
+def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
+    from ridelens.plans.extracts import quarantine_split
+    return quarantine_split(spark, tables.read_trips(spark, folder), job_dir(spark, "quarantine", folder))
+
+
+def word_report(spark: SparkSession, folder: str) -> DataFrame:
+    from ridelens.plans.word_report import run_word_report
+    return run_word_report(spark, tables.read_books(spark, folder), job_dir(spark, "word_report", folder))
+
+
+def sample_extract(spark: SparkSession, folder: str) -> DataFrame:
+    from ridelens.plans.extracts import sample_extract as extract
+    return extract(spark, tables.read_trips(spark, folder), tables.read_zones(spark, folder),
+                   job_dir(spark, "sample_extract", folder), SAMPLE_START, SAMPLE_END,
+                   SAMPLE_SIZE, SAMPLE_SEED)
+
+
+def fare_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    from ridelens.plans.fare_model import train_and_score
+    out = job_dir(spark, "fare_prediction", folder)
+    return train_and_score(spark, _clean(spark, folder), f"{out}/model", f"{out}/test_predictions",
+                           YEAR_START, "2025-11-01 00:00:00", YEAR_END)

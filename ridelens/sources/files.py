@@ -60,7 +60,7 @@ def read_text_files(spark: SparkSession, path: str, id_pattern: str = r"^(\d+)",
     ``id_pattern``'s first group, applied to the file name, gives the document id.
     Line breaks are kept as stored. Each file must fit in one row.
     """
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     name = F.col("_metadata.file_name")
     return raw.select(
         F.regexp_extract(name, id_pattern, 1).cast("bigint").alias(id_col),

@@ -8,7 +8,9 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     FloatType,
+    IntegerType,
     IntegralType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -31,7 +33,6 @@ TRIP_COLUMNS = (
 
 
 def validated_type(name: str):
-    from pyspark.sql.types import LongType
     if name in COUNT_CODE_COLUMNS:
         return LongType()
     if name in TIME_COLUMNS:
@@ -43,52 +44,11 @@ def validated_type(name: str):
 
 VALIDATED_TRIP_SCHEMA = StructType([StructField(c, validated_type(c), True) for c in TRIP_COLUMNS])
 
-
-class TripSchemaError(ValueError):
-    """Raised when incoming trip data lacks an expected column."""
-
-
-def _whole_number_as_bigint(col: Column, source_type) -> Column:
-    if isinstance(source_type, IntegralType):
-        return col.cast("bigint")
-    if isinstance(source_type, (DoubleType, FloatType, DecimalType)):
-        d = col.cast("double")
-        whole = (F.floor(d) == d) & (d >= F.lit(-9.223372036854775e18)) & (d < F.lit(9.223372036854775e18))
-        return F.when(whole, d.try_cast("bigint"))
-    return col.try_cast("bigint")
-
-
-def _as_ntz(col: Column, source_type) -> Column:
-    if isinstance(source_type, TimestampNTZType):
-        return col
-    if isinstance(source_type, TimestampType):
-        # A zoned instant is shown as the session's wall-clock time, then kept as is.
-        return F.to_timestamp_ntz(F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    return col.try_cast("timestamp_ntz")
-
-
-def validate_trips(df: DataFrame) -> DataFrame:
-    """Match the 19 expected columns by name and return them with one typed schema.
-
-    Counts and codes of any integer or floating type become bigint (a fractional or
-    out-of-range value becomes NULL); money and distance become double; pickup and
-    dropoff become timestamp without time zone. Extra columns are dropped, and a
-    missing column raises :class:`TripSchemaError` naming it.
-    """
-    present = {f.name: f.dataType for f in df.schema.fields}
-    missing = [c for c in TRIP_COLUMNS if c not in present]
-    if missing:
-        raise TripSchemaError(f"trip data is missing expected column(s): {', '.join(missing)}")
-    out = []
-    for name in TRIP_COLUMNS:
-        col, src = F.col(name), present[name]
-        if name in COUNT_CODE_COLUMNS:
-            c = _whole_number_as_bigint(col, src)
-        elif name in TIME_COLUMNS:
-            c = _as_ntz(col, src)
-        elif name in STRING_COLUMNS:
-            c = col.cast("string")
-        else:
-            c = col.try_cast("double")
-        out.append(c.alias(name))
-    return df.select(*out)
+# The types trip files are stored with (monthly trip-record files).
+STORED_TYPES = {
+    "VendorID": IntegerType(), "tpep_pickup_datetime": TimestampNTZType(),
+    "tpep_dropoff_datetime": TimestampNTZType(), "passenger_count": LongType(),
+    "trip_distance": DoubleType(), "RatecodeID": LongType(), "store_and_fwd_flag": StringType(),
+    "PULocationID": IntegerType(), "DOLocationID": IntegerType(), "payment_type": LongType(),
+}
+TRIP_FILE_SCHEMA = StructType([StructField(c, STORED_TYPES.get(c, DoubleType()), True) for c in TRIP_COLUMNS])
