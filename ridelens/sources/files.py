@@ -31,12 +31,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             multi_line: bool = True) -> DataFrame:
     """Read a CSV with a header. Without a schema, column types are inferred.
 
     An empty field reads as NULL; marker text such as ``N/A`` stays a string.
+    ``multi_line`` allows quoted values with line breaks but reads each file in
+    one task; turn it off for large files whose values have no line breaks.
     """
-    reader = spark.read.options(**CSV_ROUND_TRIP_OPTIONS)
+    reader = spark.read.options(**CSV_ROUND_TRIP_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -58,11 +61,13 @@ def read_text_files(spark: SparkSession, path: str, id_pattern: str = r"^(\d+)",
     """One row per file with its whole UTF-8 content, one leading U+FEFF removed.
 
     ``id_pattern``'s first group, applied to the file name, gives the document id.
-    Line breaks are kept as stored. Each file must fit in one row.
+    Files are read as bytes and decoded, so line breaks are kept exactly. Each
+    file must fit in one row. Spark's file scan skips zero-byte files, so an
+    empty file gives no row.
     """
-    raw = spark.read.text(path, wholetext=True)
-    name = F.col("_metadata.file_name")
+    raw = spark.read.format("binaryFile").load(path)
+    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
     return raw.select(
         F.regexp_extract(name, id_pattern, 1).cast("bigint").alias(id_col),
-        drop_bom(F.col("value")).alias("text"),
+        drop_bom(F.decode(F.col("content"), "UTF-8")).alias("text"),
     )

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH_ID = "batch_id"
@@ -51,7 +51,7 @@ def read_changes(spark: SparkSession, out_dir: str, schema: StructType) -> DataF
     try:
         return spark.read.parquet(out_dir)
     except AnalysisException:
-        return spark.createDataFrame([], schema.add(BATCH_ID, "long"))
+        return spark.createDataFrame([], StructType(list(schema.fields)).add(BATCH_ID, LongType()))
 
 
 def latest_by_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from ridelens.functions.numeric import percent
 from ridelens.functions.trips import (
@@ -150,5 +150,6 @@ def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType(list(TRIP_FILE_SCHEMA.fields)).add("failed_rule", "int").add("failed_on_null", "boolean")
+    schema = StructType(list(TRIP_FILE_SCHEMA.fields)).add("failed_rule", IntegerType()) \
+        .add("failed_on_null", BooleanType())
     return read_changes(spark, f"{out_dir}/quarantine", schema).drop(BATCH_ID)
