@@ -1,9 +1,9 @@
 """The trip report: profile, clean and summarise trips, written as nine CSV reports.
 
-One cleaning of the input feeds every analysis: the clean trips are projected
-to the seven columns the analyses use and persisted (memory, spilling to disk)
-for the duration of the job, then released. Profiling and the cleaning report
-are single aggregates over the raw table.
+One cleaning of the input feeds every analysis: a single pass reduces the clean
+trips to a small cube of counts and sums (see :mod:`ridelens.operators.trip_cube`),
+kept for the duration of the job, from which the seven analyses are derived.
+Profiling and the cleaning report are single aggregates over the raw table.
 
 The monthly variant computes all requested months in the same passes, with
 the month as a leading grouping key, and writes one folder per month. A month
@@ -24,32 +24,31 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from ridelens.functions.trips import PICKUP, pickup_month
-from ridelens.operators import quality, trips
+from ridelens.operators import quality
+from ridelens.operators.trip_cube import reports_from_cube, trip_cube
 from ridelens.sources import files
 
 REPORTS = (
     "null_counts", "cleaning_report", "trips_by_hour", "trips_by_day", "top_pickup_zones",
     "avg_fare_distance_by_hour", "payment_distribution", "tip_pct_by_payment", "tip_pct_by_hour",
 )
-ANALYSIS_COLUMNS = (PICKUP, "PULocationID", "payment_type", "fare_amount", "trip_distance", "tip_amount")
 COMPLETE_MARKER = "_report_complete"
 MONTH = "month"
 
 
-def report_frames(raw: DataFrame, clean: DataFrame, zones: DataFrame, top_n: int = 10,
+def report_frames(raw: DataFrame, cube: DataFrame, zones: DataFrame, top_n: int = 10,
                   by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The nine reports as lazy DataFrames, each led by the ``by`` columns."""
-    return {
+    """The nine reports as lazy DataFrames, each led by the ``by`` columns.
+
+    Profiling and the cleaning report read the raw trips; the seven analyses
+    read the trip cube of the clean trips.
+    """
+    frames = {
         "null_counts": quality.null_counts(raw, by=by),
         "cleaning_report": quality.cleaning_report(raw, by=by),
-        "trips_by_hour": trips.trips_by_hour(clean, by=by),
-        "trips_by_day": trips.trips_by_day(clean, by=by),
-        "top_pickup_zones": trips.top_pickup_zones(clean, zones, n=top_n, by=by),
-        "avg_fare_distance_by_hour": trips.avg_fare_distance_by_hour(clean, by=by),
-        "payment_distribution": trips.payment_distribution(clean, by=by),
-        "tip_pct_by_payment": trips.tip_pct_by_payment(clean, by=by),
-        "tip_pct_by_hour": trips.tip_pct_by_hour(clean, by=by),
     }
+    frames.update(reports_from_cube(cube, zones, top_n=top_n, by=by))
+    return frames
 
 
 def _rows_written(spark: SparkSession, path: str, schema: StructType, report: str) -> DataFrame:
@@ -64,13 +63,15 @@ def run_trip_report(spark: SparkSession, trips_path: str, zones_csv_path: str, o
     counted by reading each written file back."""
     raw = files.read_parquet(spark, trips_path)
     zones = files.read_csv(spark, zones_csv_path)
-    clean = quality.clean(raw).select(*ANALYSIS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    cube = trip_cube(quality.clean(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = report_frames(raw, clean, zones, top_n=top_n)
-        for name in REPORTS:
-            files.write_csv(frames[name], f"{out_dir}/{name}")
+        frames = report_frames(raw, cube, zones, top_n=top_n)
+        # Build the cube once, then let the nine small jobs run side by side.
+        cube.count()
+        with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+            list(pool.map(lambda name: files.write_csv(frames[name], f"{out_dir}/{name}"), REPORTS))
     finally:
-        clean.unpersist()
+        cube.unpersist()
     counts = [_rows_written(spark, f"{out_dir}/{name}", frames[name].schema, name) for name in REPORTS]
     result = counts[0]
     for c in counts[1:]:
@@ -103,12 +104,18 @@ def _month_dir(out_dir: str, month: str) -> str:
     return f"{out_dir}/{MONTH}={month}"
 
 
-def is_month_complete(spark: SparkSession, out_dir: str, month: str) -> bool:
-    """Whether the month's completion marker was written."""
+def completed_months(spark: SparkSession, out_dir: str) -> set[str]:
+    """Months whose completion marker was written (one small read of all markers)."""
     try:
-        return spark.read.text(f"{_month_dir(out_dir, month)}/{COMPLETE_MARKER}").count() > 0
+        marks = spark.read.text(f"{out_dir}/{MONTH}=*/{COMPLETE_MARKER}")
     except AnalysisException:
-        return False
+        return set()
+    return {r[0] for r in marks.distinct().collect()}
+
+
+def is_month_complete(spark: SparkSession, out_dir: str, month: str) -> bool:
+    """Whether the month's completion marker was written."""
+    return month in completed_months(spark, out_dir)
 
 
 def _fill_empty_months(report: DataFrame, months: DataFrame, empty: DataFrame) -> DataFrame:
@@ -136,7 +143,8 @@ def run_monthly_trip_report(spark: SparkSession, trips_path: str, zones_csv_path
     unless ``force``; a month with no trips still gets its reports.
     """
     months = month_range(first, last)
-    pending = [m for m in months if force or not is_month_complete(spark, out_dir, m)]
+    done = set() if force else completed_months(spark, out_dir)
+    pending = [m for m in months if m not in done]
     if pending:
         _write_months(spark, trips_path, zones_csv_path, out_dir, pending, top_n, parallel_writes)
     return _monthly_rows(spark, out_dir, months)
@@ -151,10 +159,9 @@ def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out
     raw = (raw_all.filter(in_range).withColumn(MONTH, pickup_month())
            .filter(F.col(MONTH).isin(pending)))
     zones = files.read_csv(spark, zones_csv_path)
-    clean = (quality.clean(raw).select(MONTH, *ANALYSIS_COLUMNS)
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    cube = trip_cube(quality.clean(raw), by=[MONTH]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = report_frames(raw, clean, zones, top_n=top_n, by=[MONTH])
+        frames = report_frames(raw, cube, zones, top_n=top_n, by=[MONTH])
         month_df = spark.createDataFrame([(m,) for m in pending], f"{MONTH} string")
         empty_raw = raw_all.limit(0)
         frames["null_counts"] = _fill_empty_months(
@@ -181,7 +188,7 @@ def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out
         for df in done.values():
             df.unpersist()
     finally:
-        clean.unpersist()
+        cube.unpersist()
 
 
 def _monthly_rows(spark: SparkSession, out_dir: str, months: list[str]) -> DataFrame:

@@ -80,3 +80,22 @@ def test_percentages_of_total(spark):
     mix = trips.payment_mix_by_month(spark.createDataFrame(rows, SCHEMA)).orderBy("payment").collect()
     assert [(r.month, r.payment, r.pct) for r in mix] == [("2025-01", "Cash", 33.33), ("2025-01", "Credit card", 66.67)]
     assert trips.trips_by_zone_hour(spark.createDataFrame(rows, SCHEMA)).agg(F.sum("trips")).first()[0] == 3
+
+
+def test_cube_reports_equal_direct_analyses(spark, odd):
+    from ridelens.operators import quality
+    from ridelens.operators.trip_cube import reports_from_cube, trip_cube
+    from ridelens.sources import tables
+    clean = quality.clean(tables.read_trips(spark, odd))
+    zones = tables.read_zones(spark, odd)
+    derived = reports_from_cube(trip_cube(clean), zones, top_n=10)
+    direct = {
+        "trips_by_hour": trips.trips_by_hour(clean), "trips_by_day": trips.trips_by_day(clean),
+        "top_pickup_zones": trips.top_pickup_zones(clean, zones, n=10),
+        "avg_fare_distance_by_hour": trips.avg_fare_distance_by_hour(clean),
+        "payment_distribution": trips.payment_distribution(clean),
+        "tip_pct_by_payment": trips.tip_pct_by_payment(clean), "tip_pct_by_hour": trips.tip_pct_by_hour(clean),
+    }
+    for name, df in direct.items():
+        assert derived[name].columns == df.columns, name
+        assert [tuple(r) for r in derived[name].collect()] == [tuple(r) for r in df.collect()], name
