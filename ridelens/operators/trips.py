@@ -311,3 +311,68 @@ def monthly_trip_summary(trips: DataFrame) -> DataFrame:
                  round_half_up(F.avg(F.when(ok, F.col("trip_distance")))).alias("avg_distance"),
                  round_half_up(F.avg(F.when(ok, tip_pct()))).alias("avg_tip_pct")))
 
+
+
+# Further analyses -----------------------------------------------------------
+
+def trip_speed_by_hour(clean: DataFrame) -> DataFrame:
+    """Per pickup hour, over clean trips with a positive duration: trips, the mean
+    of per-trip speeds and the overall speed (total miles / total hours), in mph."""
+    hours = duration_minutes() / F.lit(60.0)
+    timed = clean.filter(F.col("tpep_dropoff_datetime") > F.col(PICKUP))
+    return (timed.groupBy(pickup_hour().alias("pickup_hour"))
+            .agg(_count(),
+                 round_half_up(F.avg(F.col("trip_distance") / hours)).alias("avg_mph"),
+                 round_half_up(F.try_divide(F.sum("trip_distance"), F.sum(hours))).alias("overall_mph"))
+            .orderBy("pickup_hour"))
+
+
+def airport_trip_summary(clean: DataFrame, zones: DataFrame, airport_service_zone: str = "Airports") -> DataFrame:
+    """Per pickup month, clean trips starting or ending in an airport zone: trips,
+    pickups there, mean fare, mean tip % (NULL tips left out) and the share of
+    flat-rate trips (RatecodeID 2), means and shares to 2 decimals.
+
+    Airport ids come from the lookup's service zone; the id list is a small
+    broadcast side whose size is checked before broadcasting.
+    """
+    from ridelens.operators.zones import bounded_broadcast
+    airports = bounded_broadcast(zones.filter(F.col("service_zone") == F.lit(airport_service_zone))
+                                 .select(F.col("LocationID").alias("_airport")).distinct())
+    pu = clean.join(airports.withColumnRenamed("_airport", "_pu"), F.col("PULocationID") == F.col("_pu"), "left")
+    both = pu.join(airports.withColumnRenamed("_airport", "_do"), F.col("DOLocationID") == F.col("_do"), "left")
+    at_airport = both.filter(F.col("_pu").isNotNull() | F.col("_do").isNotNull())
+    return (at_airport.groupBy(pickup_month().alias("month"))
+            .agg(_count(), F.count("_pu").alias("airport_pickups"),
+                 round_half_up(F.avg("fare_amount")).alias("avg_fare"),
+                 round_half_up(F.avg(tip_pct())).alias("avg_tip_pct"),
+                 percent(F.count_if(F.col("RatecodeID") == F.lit(2)), F.count(F.lit(1))).alias("flat_rate_pct"))
+            .orderBy("month"))
+
+
+AMOUNT_COLUMNS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                  "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee")
+
+
+def refund_reversals(trips: DataFrame) -> DataFrame:
+    """Per pickup month: reversal records (payment 3 or 4 with a negative total),
+    how many of them match an original record of the same trip, and the fare
+    they reverse.
+
+    A trip is identified by vendor, pickup and dropoff times, zones and the
+    absolute amounts. One grouped count per trip gives its originals and its
+    reversals, of which min(originals, reversals) are matched, so no pairs are
+    formed and a repeated record cannot multiply the matches.
+    """
+    amounts = [F.abs(F.col(c)).alias(f"_abs_{c}") for c in AMOUNT_COLUMNS]
+    negated = F.coalesce(F.col("total_amount") < 0, F.lit(False)) & F.col("payment_type").isin(3, 4)
+    keyed = trips.select("VendorID", PICKUP, "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
+                         *amounts, negated.alias("_reversal"))
+    per_trip = (keyed.groupBy("VendorID", PICKUP, "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
+                              *[f"_abs_{c}" for c in AMOUNT_COLUMNS])
+                .agg(F.count_if(~F.col("_reversal")).alias("_orig"), F.count_if(F.col("_reversal")).alias("_rev")))
+    return (per_trip.filter(F.col("_rev") > 0)
+            .groupBy(pickup_month().alias("month"))
+            .agg(F.sum("_rev").cast("bigint").alias("reversals"),
+                 F.sum(F.least("_orig", "_rev")).cast("bigint").alias("matched"),
+                 F.sum(F.col("_rev") * F.col("_abs_fare_amount")).alias("reversed_fare"))
+            .orderBy("month"))

@@ -299,3 +299,17 @@ def fare_prediction(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "fare_prediction", folder)
     return train_and_score(spark, _clean(spark, folder), f"{out}/model", f"{out}/test_predictions",
                            YEAR_START, "2025-11-01 00:00:00", YEAR_END)
+
+
+# Further analyses -----------------------------------------------------------
+
+def trip_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.trip_speed_by_hour(_clean(spark, folder))
+
+
+def airport_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.airport_trip_summary(_clean(spark, folder), tables.read_zones(spark, folder))
+
+
+def refund_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.refund_reversals(tables.read_trips(spark, folder))

@@ -99,3 +99,19 @@ def test_cube_reports_equal_direct_analyses(spark, odd):
     for name, df in direct.items():
         assert derived[name].columns == df.columns, name
         assert [tuple(r) for r in derived[name].collect()] == [tuple(r) for r in df.collect()], name
+
+
+def test_reversals_match_without_pairing(spark, sf0001):
+    from ridelens.sources import tables
+    base = tables.read_trips(spark, sf0001).filter("payment_type = 1 and total_amount > 0").limit(3).cache()
+    amounts = list(trips.AMOUNT_COLUMNS)
+    reversal = base.select(*[(-F.col(c)).alias(c) if c in amounts else
+                             (F.lit(4).cast("bigint").alias(c) if c == "payment_type" else F.col(c))
+                             for c in base.columns])
+    # One trip has two originals and two reversals; an extra reversal has no original.
+    lonely = reversal.limit(1).withColumn("tpep_pickup_datetime", F.lit("2030-06-01 00:00:00").cast("timestamp_ntz"))
+    df = base.unionByName(base.limit(1)).unionByName(reversal).unionByName(reversal.limit(1)).unionByName(lonely)
+    got = {r.month: (r.reversals, r.matched) for r in trips.refund_reversals(df).collect()}
+    assert sum(v[0] for v in got.values()) == 5
+    assert sum(v[1] for v in got.values()) == 4
+    assert got["2030-06"] == (1, 0)
