@@ -11,11 +11,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_expected_sql() -> dict[str, str]:
     folder = resources.files(__package__).joinpath("sql")
     return {p.name[:-4]: p.read_text(encoding="utf-8")
             for p in sorted(folder.iterdir(), key=lambda p: p.name) if p.name.endswith(".sql")}

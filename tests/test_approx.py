@@ -23,7 +23,7 @@ def test_heavy_hitters_error_bound(spark):
         assert 0 <= c - est.get(w, 0) <= bound
 
 
-def test_approx_top_words_contract(spark, sf001):
+def test_approx_top_words_error_bounds(spark, sf001):
     docs = text.strip_boilerplate(tables.read_books(spark, sf001))
     exact = {r.word: r["count"] for r in text.drop_stop_words(text.tokenize(docs)).groupBy("word").count().collect()}
     n_tokens = sum(exact.values())

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from ridelens.plans import catalog
-from ridelens.plans.reference_sql import all_reference_sql
+from ridelens.plans.expected_sql import all_expected_sql
 from tests.conftest import assert_same_rows, duckdb_result, spark_rows
 
-SQL = all_reference_sql()
+SQL = all_expected_sql()
 ORDERED = {"trips_by_hour", "trips_by_day", "avg_fare_distance_by_hour", "payment_distribution",
            "tip_pct_by_payment", "tip_pct_by_hour", "top_pickup_zones", "top_dropoff_zones",
            "daily_trip_counts", "trips_by_day_hour", "top_od_pairs", "top_words", "table_profile",
@@ -17,7 +17,7 @@ ORDERED = {"trips_by_hour", "trips_by_day", "avg_fare_distance_by_hour", "paymen
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder_fixture):
+def test_matches_expected_sql(spark, request, name, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     df = getattr(catalog, name)(spark, folder)
     names, expected = duckdb_result(SQL[name], folder)
