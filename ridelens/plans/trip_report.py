@@ -171,6 +171,7 @@ def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out
         # Reports are small once aggregated: keep them so the per-month writes
         # below do not recompute the aggregates.
         done = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in frames.items()}
+        cube.count()  # fill the cube once before the reports derived from it run side by side
         with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
             list(pool.map(lambda df: df.count(), done.values()))
 
