@@ -68,11 +68,6 @@ def weekday_name(ts: str = PICKUP) -> Column:
     return F.element_at(names, weekday_index(ts) + 1)
 
 
-def weekday_order(day: Column) -> Column:
-    """Position of a weekday name, Monday 1 through Sunday 7."""
-    return F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), day)
-
-
 def pickup_month(ts: str = PICKUP) -> Column:
     """Calendar month of the pickup as 'YYYY-MM'."""
     return F.date_format(F.col(ts), "yyyy-MM")
