@@ -51,6 +51,15 @@ def report_frames(raw: DataFrame, cube: DataFrame, zones: DataFrame, top_n: int
     return frames
 
 
+def trip_reports(raw: DataFrame, zones: DataFrame, top_n: int = 10) -> dict[str, DataFrame]:
+    """The nine reports of the trip report as lazy DataFrames, without writing them.
+
+    The analyses share one trip cube; persist it (``frames`` reference it) when
+    several reports are evaluated.
+    """
+    return report_frames(raw, trip_cube(quality.clean(raw)), zones, top_n=top_n)
+
+
 def _rows_written(spark: SparkSession, path: str, schema: StructType, report: str) -> DataFrame:
     back = files.read_csv(spark, path, schema=schema)
     return back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(report).alias("report"), "rows")

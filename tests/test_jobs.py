@@ -103,3 +103,10 @@ def test_fare_model_halves_the_baseline_error(spark, sf001):
     assert r.train_rows > 0 and r.test_rows > 0
     assert r.model_rmse <= 0.5 * r.baseline_rmse
     assert spark.read.parquet(f"{out}/pred").count() == r.test_rows
+
+
+def test_trip_reports_without_writing(spark, sf0001):
+    raw = tables.read_trips(spark, sf0001)
+    frames = trip_report.trip_reports(raw, tables.read_zones(spark, sf0001))
+    assert list(frames) == list(trip_report.REPORTS)
+    assert sum(r.trips for r in frames["trips_by_hour"].collect()) == quality.clean(raw).count()
