@@ -6,10 +6,11 @@ kept for the duration of the job, from which the seven analyses are derived.
 Profiling and the cleaning report are single aggregates over the raw table.
 
 The monthly variant computes all requested months in the same passes, with
-the month as a leading grouping key, and writes one folder per month. A month
-is finished when its completion marker exists; a rerun skips finished months
-and rewrites the others, so a stopped run resumes without redoing work and no
-month counts as written until all nine of its reports are.
+the month as a leading grouping key, and writes one folder per month (one
+sub-folder per report) in a single job that replaces only the months it
+writes. A month is finished when its completion marker exists; a rerun skips
+finished months and rewrites the others, so a stopped run resumes without
+redoing work and no month counts as written until all nine of its reports are.
 """
 
 from __future__ import annotations
@@ -27,13 +28,18 @@ from ridelens.functions.trips import PICKUP, pickup_month
 from ridelens.operators import quality
 from ridelens.operators.trip_cube import reports_from_cube, trip_cube
 from ridelens.sources import files
+from ridelens.sources.files import CSV_ROUND_TRIP_OPTIONS
+
+# Options for formatting report rows as CSV lines the way the CSV writer does.
+CSV_LINE_OPTIONS = {k: v for k, v in CSV_ROUND_TRIP_OPTIONS.items() if k != "header"}
 
 REPORTS = (
     "null_counts", "cleaning_report", "trips_by_hour", "trips_by_day", "top_pickup_zones",
     "avg_fare_distance_by_hour", "payment_distribution", "tip_pct_by_payment", "tip_pct_by_hour",
 )
-COMPLETE_MARKER = "_report_complete"
+COMPLETE_DIR = "_complete"
 MONTH = "month"
+REPORT = "report"
 
 
 def report_frames(raw: DataFrame, cube: DataFrame, zones: DataFrame, top_n: int = 10,
@@ -109,17 +115,13 @@ def _next_month_start(label: str) -> str:
     return f"{y:04d}-{m:02d}-01 00:00:00"
 
 
-def _month_dir(out_dir: str, month: str) -> str:
-    return f"{out_dir}/{MONTH}={month}"
-
-
 def completed_months(spark: SparkSession, out_dir: str) -> set[str]:
     """Months whose completion marker was written (one small read of all markers)."""
     try:
-        marks = spark.read.text(f"{out_dir}/{MONTH}=*/{COMPLETE_MARKER}")
+        marks = spark.read.text(f"{out_dir}/{COMPLETE_DIR}")
     except AnalysisException:
         return set()
-    return {r[0] for r in marks.distinct().collect()}
+    return {r.value for r in marks.select("value").distinct().collect()}
 
 
 def is_month_complete(spark: SparkSession, out_dir: str, month: str) -> bool:
@@ -143,9 +145,9 @@ def _fill_empty_months(report: DataFrame, months: DataFrame, empty: DataFrame) -
 
 def run_monthly_trip_report(spark: SparkSession, trips_path: str, zones_csv_path: str, out_dir: str,
                             first: str = "2025-01", last: str = "2025-12", top_n: int = 10,
-                            force: bool = False, parallel_writes: int = 8) -> DataFrame:
-    """Write the nine reports of every month from ``first`` to ``last`` into
-    ``out_dir/month=YYYY-MM/<report>`` and return (month, report, rows) read back.
+                            force: bool = False) -> DataFrame:
+    """Write the nine reports of every month from ``first`` to ``last`` as CSV files
+    ``out_dir/month=YYYY-MM/report=<name>/`` and return (month, report, rows) read back.
 
     A trip belongs to the month whose half-open range holds its pickup; trips
     outside the requested months are ignored. Finished months are skipped
@@ -155,12 +157,24 @@ def run_monthly_trip_report(spark: SparkSession, trips_path: str, zones_csv_path
     done = set() if force else completed_months(spark, out_dir)
     pending = [m for m in months if m not in done]
     if pending:
-        _write_months(spark, trips_path, zones_csv_path, out_dir, pending, top_n, parallel_writes)
+        _write_months(spark, trips_path, zones_csv_path, out_dir, pending, top_n)
     return _monthly_rows(spark, out_dir, months)
 
 
+def _csv_lines(report: DataFrame, name: str, months: DataFrame) -> DataFrame:
+    """(month, report, position, line): a header line per month, then the report's
+    rows as CSV lines in the report's order."""
+    cols = [c for c in report.columns if c != MONTH]
+    header = months.select(MONTH, F.lit(name).alias(REPORT), F.lit(-1).cast("bigint").alias("_pos"),
+                           F.lit(",".join(cols)).alias("value"))
+    line = F.to_csv(F.struct(*[F.col(c) for c in cols]), CSV_LINE_OPTIONS)
+    body = report.select(MONTH, F.lit(name).alias(REPORT), F.monotonically_increasing_id().alias("_pos"),
+                         line.alias("value"))
+    return header.unionByName(body)
+
+
 def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out_dir: str,
-                  pending: list[str], top_n: int, parallel_writes: int) -> None:
+                  pending: list[str], top_n: int) -> None:
     start, end = _month_start(min(pending)), _next_month_start(max(pending))
     raw_all = files.read_parquet(spark, trips_path)
     ts = F.col(PICKUP)
@@ -177,26 +191,19 @@ def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out
             frames["null_counts"], month_df, quality.null_counts(empty_raw))
         frames["cleaning_report"] = _fill_empty_months(
             frames["cleaning_report"], month_df, quality.cleaning_report(empty_raw))
-        # Reports are small once aggregated: keep them so the per-month writes
-        # below do not recompute the aggregates.
-        done = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in frames.items()}
-        cube.count()  # fill the cube once before the reports derived from it run side by side
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            list(pool.map(lambda df: df.count(), done.values()))
-
-        def write_month(month: str) -> None:
-            # The marker goes last: a month without it is rewritten by the next run.
-            for name in REPORTS:
-                part = done[name].filter(F.col(MONTH) == F.lit(month)).drop(MONTH)
-                files.write_csv(part, f"{_month_dir(out_dir, month)}/{name}")
-            spark.createDataFrame([(month,)], "month string").coalesce(1).write.mode("overwrite") \
-                .text(f"{_month_dir(out_dir, month)}/{COMPLETE_MARKER}")
-
-        # Months are independent small jobs; Spark runs them concurrently.
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            list(pool.map(write_month, pending))
-        for df in done.values():
-            df.unpersist()
+        lines = None
+        for name in REPORTS:
+            part = _csv_lines(frames[name], name, month_df)
+            lines = part if lines is None else lines.unionByName(part)
+        # One job writes every report of every pending month: each (month, report)
+        # lands in one task as one file, header first, and only the months
+        # written are replaced. The job commits all of them together.
+        (lines.repartition(MONTH, REPORT).sortWithinPartitions(MONTH, REPORT, "_pos").drop("_pos")
+         .write.partitionBy(MONTH, REPORT).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .text(out_dir))
+        (month_df.select(F.col(MONTH).alias("value"), MONTH)
+         .write.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .text(f"{out_dir}/{COMPLETE_DIR}"))
     finally:
         cube.unpersist()
 
@@ -206,12 +213,12 @@ def _monthly_rows(spark: SparkSession, out_dir: str, months: list[str]) -> DataF
     grid = spark.createDataFrame([(m, r) for m in months for r in REPORTS], "month string, report string")
     try:
         back = (spark.read.options(header="true", multiLine="true", escape='"')
-                .csv(f"{out_dir}/{MONTH}=*/*/*.csv")
+                .csv(f"{out_dir}/{MONTH}=*/{REPORT}=*")
                 .select(F.col("_metadata.file_path").alias("path")))
     except AnalysisException:
         return grid.withColumn("rows", F.lit(0).cast("bigint"))
-    found = (back.select(F.regexp_extract("path", rf"{MONTH}=([0-9]{{4}}-[0-9]{{2}})/", 1).alias("month"),
-                         F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1).alias("report"))
+    found = (back.select(F.regexp_extract("path", rf"/{MONTH}=([^/]+)/", 1).alias("month"),
+                         F.regexp_extract("path", rf"/{REPORT}=([^/]+)/", 1).alias("report"))
              .groupBy("month", "report").agg(F.count(F.lit(1)).alias("rows")))
     return (grid.join(found, ["month", "report"], "left")
             .select("month", "report", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))

@@ -51,7 +51,7 @@ def test_monthly_report_resumes_after_a_stop(spark, sf001):
     after = trip_report.run_monthly_trip_report(spark, trips_path, zones, resumed, "2025-01", "2025-04").collect()
     assert sorted(map(tuple, after)) == sorted(map(tuple, one_go))
     assert len(one_go) == 4 * 9
-    jan = files.read_csv(spark, f"{whole}/month=2025-01/trips_by_hour", schema="h int, trips bigint")
+    jan = files.read_csv(spark, f"{whole}/month=2025-01/report=trips_by_hour", schema="h int, trips bigint")
     clean_jan = quality.clean(tables.read_trips(spark, sf001)).filter(
         "tpep_pickup_datetime >= '2025-01-01' and tpep_pickup_datetime < '2025-02-01'")
     assert jan.groupBy().sum("trips").first()[0] == clean_jan.count()
@@ -63,7 +63,7 @@ def test_empty_month_still_gets_reports(spark, sf0001):
                                                _zones_csv(spark, sf0001), out, "2030-01", "2030-01").collect()
     got = {r.report: r.rows for r in rows}
     assert got["null_counts"] == 19 and got["cleaning_report"] == 6 and got["trips_by_hour"] == 0
-    zeros = files.read_csv(spark, f"{out}/month=2030-01/cleaning_report",
+    zeros = files.read_csv(spark, f"{out}/month=2030-01/report=cleaning_report",
                            schema="step_no int, step string, rows bigint, null_rows bigint").collect()
     assert [(r.step_no, r.rows) for r in zeros] == [(k, 0) for k in range(6)]
 
@@ -110,3 +110,16 @@ def test_trip_reports_without_writing(spark, sf0001):
     frames = trip_report.trip_reports(raw, tables.read_zones(spark, sf0001))
     assert list(frames) == list(trip_report.REPORTS)
     assert sum(r.trips for r in frames["trips_by_hour"].collect()) == quality.clean(raw).count()
+
+
+def test_monthly_files_hold_the_month_reports_in_order(spark, odd):
+    out = _tmp()
+    trip_report.run_monthly_trip_report(spark, tables.table_path(odd, tables.TRIPS), _zones_csv(spark, odd),
+                                        out, "2025-03", "2025-04")
+    march = quality.clean(tables.read_trips(spark, odd)).filter(
+        "tpep_pickup_datetime >= '2025-03-01' and tpep_pickup_datetime < '2025-04-01'")
+    for name, expected in (("payment_distribution", trips.payment_distribution(march)),
+                           ("trips_by_hour", trips.trips_by_hour(march)),
+                           ("top_pickup_zones", trips.top_pickup_zones(march, tables.read_zones(spark, odd)))):
+        back = files.read_csv(spark, f"{out}/month=2025-03/report={name}", schema=expected.schema).collect()
+        assert [tuple(r) for r in back] == [tuple(r) for r in expected.collect()], name
