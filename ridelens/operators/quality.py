@@ -38,19 +38,28 @@ def table_profile(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(F.inline(entries), F.col("rows"))
 
 
+def null_count_columns(df: DataFrame, by: Sequence[str] = ()) -> tuple[list[str], list[Column]]:
+    """The profiled column names and one ``count_if(isNull)`` aggregate per column."""
+    names = [c for c in df.columns if c not in by]
+    return names, [F.count_if(F.col(f"`{c}`").isNull()).alias(f"_null{i}") for i, c in enumerate(names)]
+
+
+def null_counts_from_totals(totals: DataFrame, names: list[str], by: Sequence[str] = ()) -> DataFrame:
+    """Unpivot the per-column totals of :func:`null_count_columns` to (column, nulls) rows."""
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"_null{i}").alias("nulls")) for i, c in enumerate(names)
+    ])
+    return totals.select(*by, F.inline(entries))
+
+
 def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """NULLs per column, one row per column in schema order; NaN is not NULL.
 
     One pass: a ``count_if`` per column in a single aggregate, then unpivoted.
     ``by`` names grouping columns that lead the result and are not profiled.
     """
-    names = [c for c in df.columns if c not in by]
-    sums = df.groupBy(*by).agg(
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(names)])
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("nulls")) for i, c in enumerate(names)
-    ])
-    return sums.select(*by, F.inline(entries))
+    names, aggs = null_count_columns(df, by)
+    return null_counts_from_totals(df.groupBy(*by).agg(*aggs), names, by)
 
 
 def clean(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
@@ -70,35 +79,48 @@ def _alive_flags(rules: list[tuple[str, Column]]) -> list[Column]:
     return alive
 
 
-def cleaning_report(df: DataFrame, rules: list[tuple[str, Column]] | None = None,
-                    by: Sequence[str] = ()) -> DataFrame:
-    """Account for every dropped row, rule by rule, in one scan.
-
-    Six rows for four rules: step 0 is all rows, step k counts rows alive at
-    rule k (all earlier rules TRUE) whose rule is FALSE (``rows``) or NULL
-    (``null_rows``), and the last step counts rows passing every rule. The
-    counts reconcile: before minus all rule counts equals after.
-    """
+def cleaning_count_columns(rules: list[tuple[str, Column]] | None = None) -> list[Column]:
+    """The conditional counts behind :func:`cleaning_report`, as aggregate columns."""
     rules = cleaning_rules() if rules is None else rules
     alive = _alive_flags(rules)
-    aggs = [F.count(F.lit(1)).alias("before")]
+    aggs = [F.count(F.lit(1)).alias("_before")]
     for k, ((_, pred), a) in enumerate(zip(rules, alive), start=1):
-        aggs.append(F.count_if(a & ~pred).alias(f"f{k}"))
-        aggs.append(F.count_if(a & pred.isNull()).alias(f"n{k}"))
-    aggs.append(F.count_if(F.coalesce(all_rules_pass(rules), F.lit(False))).alias("after"))
-    totals = df.groupBy(*by).agg(*aggs)
+        aggs.append(F.count_if(a & ~pred).alias(f"_false{k}"))
+        aggs.append(F.count_if(a & pred.isNull()).alias(f"_null_rule{k}"))
+    aggs.append(F.count_if(F.coalesce(all_rules_pass(rules), F.lit(False))).alias("_after"))
+    return aggs
+
+
+def cleaning_report_from_totals(totals: DataFrame, rules: list[tuple[str, Column]] | None = None,
+                                by: Sequence[str] = ()) -> DataFrame:
+    """Unpivot the totals of :func:`cleaning_count_columns` to the six report rows."""
+    rules = cleaning_rules() if rules is None else rules
 
     def step(no: int, label: str, rows: Column, nulls: Column) -> Column:
         return F.struct(F.lit(no).cast("int").alias("step_no"), F.lit(label).alias("step"),
                         rows.alias("rows"), nulls.alias("null_rows"))
 
     zero = F.lit(0).cast("bigint")
-    steps = [step(0, ROWS_BEFORE, F.col("before"), zero)]
-    steps += [step(k, label, F.col(f"f{k}"), F.col(f"n{k}")) for k, (label, _) in enumerate(rules, start=1)]
-    steps.append(step(len(rules) + 1, ROWS_AFTER, F.col("after"), zero))
+    steps = [step(0, ROWS_BEFORE, F.col("_before"), zero)]
+    steps += [step(k, label, F.col(f"_false{k}"), F.col(f"_null_rule{k}"))
+              for k, (label, _) in enumerate(rules, start=1)]
+    steps.append(step(len(rules) + 1, ROWS_AFTER, F.col("_after"), zero))
     return totals.select(*by, F.inline(F.array(*steps)))
 
 
+def cleaning_report(df: DataFrame, rules: list[tuple[str, Column]] | None = None,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Account for every dropped row, rule by rule, in one scan.
+
+    Six rows for four rules: step 0 is all rows, step k counts rows alive at
+    rule k (all earlier rules TRUE) whose rule is FALSE (``rows``) or NULL
+    (``null_rows``), and the last step counts rows passing every rule. The
+    counts reconcile: before minus all rule counts equals after.
+    """
+    totals = df.groupBy(*by).agg(*cleaning_count_columns(rules))
+    return cleaning_report_from_totals(totals, rules, by)
+
+
 def cleaning_summary(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
     """Rows before and after cleaning, rows removed and their share of the input (1 decimal)."""
     passed = F.coalesce(all_rules_pass(rules), F.lit(False))

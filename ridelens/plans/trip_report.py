@@ -2,8 +2,11 @@
 
 One cleaning of the input feeds every analysis: a single pass reduces the clean
 trips to a small cube of counts and sums (see :mod:`ridelens.operators.trip_cube`),
-kept for the duration of the job, from which the seven analyses are derived.
-Profiling and the cleaning report are single aggregates over the raw table.
+from which the seven analyses are derived; a second pass counts NULLs and
+cleaning outcomes for the profile and the cleaning report together. Both
+results are bounded by their key domains and are written once to the shared
+folder, so every report reads them without recomputation and they outlive
+lost executors.
 
 The monthly variant computes all requested months in the same passes, with
 the month as a leading grouping key, and writes one folder per month (one
@@ -18,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +31,7 @@ from ridelens.operators import quality
 from ridelens.operators.trip_cube import reports_from_cube, trip_cube
 from ridelens.sources import files
 from ridelens.sources.files import CSV_ROUND_TRIP_OPTIONS
+from ridelens.sources.workspace import scratch_table
 
 # Options for formatting report rows as CSV lines the way the CSV writer does.
 CSV_LINE_OPTIONS = {k: v for k, v in CSV_ROUND_TRIP_OPTIONS.items() if k != "header"}
@@ -42,16 +45,25 @@ MONTH = "month"
 REPORT = "report"
 
 
+def profile_totals(raw: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """NULL counts and cleaning counts of the raw trips in one aggregate (one scan)."""
+    names, null_aggs = quality.null_count_columns(raw, by)
+    return raw.groupBy(*by).agg(*null_aggs, *quality.cleaning_count_columns()), names
+
+
 def report_frames(raw: DataFrame, cube: DataFrame, zones: DataFrame, top_n: int = 10,
-                  by: Sequence[str] = ()) -> dict[str, DataFrame]:
+                  by: Sequence[str] = (), totals: DataFrame | None = None) -> dict[str, DataFrame]:
     """The nine reports as lazy DataFrames, each led by the ``by`` columns.
 
-    Profiling and the cleaning report read the raw trips; the seven analyses
-    read the trip cube of the clean trips.
+    Profiling and the cleaning report come from one aggregate over the raw
+    trips (``totals``, computed here unless given); the seven analyses read the
+    trip cube of the clean trips.
     """
+    computed, names = profile_totals(raw, by)
+    totals = computed if totals is None else totals
     frames = {
-        "null_counts": quality.null_counts(raw, by=by),
-        "cleaning_report": quality.cleaning_report(raw, by=by),
+        "null_counts": quality.null_counts_from_totals(totals, names, by),
+        "cleaning_report": quality.cleaning_report_from_totals(totals, by=by),
     }
     frames.update(reports_from_cube(cube, zones, top_n=top_n, by=by))
     return frames
@@ -78,15 +90,14 @@ def run_trip_report(spark: SparkSession, trips_path: str, zones_csv_path: str, o
     counted by reading each written file back."""
     raw = files.read_parquet(spark, trips_path)
     zones = files.read_csv(spark, zones_csv_path)
-    cube = trip_cube(quality.clean(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        frames = report_frames(raw, cube, zones, top_n=top_n)
-        # Build the cube once, then let the nine small jobs run side by side.
-        cube.count()
-        with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
-            list(pool.map(lambda name: files.write_csv(frames[name], f"{out_dir}/{name}"), REPORTS))
-    finally:
-        cube.unpersist()
+    # The cube and the profile totals are small and bounded; writing them once
+    # to the shared folder computes each once, whatever reads them afterwards,
+    # and keeps them if executors are lost while the reports are written.
+    cube = scratch_table(spark, trip_cube(quality.clean(raw)), "trip_cube")
+    totals = scratch_table(spark, profile_totals(raw)[0], "trip_profile")
+    frames = report_frames(raw, cube, zones, top_n=top_n, totals=totals)
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        list(pool.map(lambda name: files.write_csv(frames[name], f"{out_dir}/{name}"), REPORTS))
     counts = [_rows_written(spark, f"{out_dir}/{name}", frames[name].schema, name) for name in REPORTS]
     result = counts[0]
     for c in counts[1:]:
@@ -129,20 +140,6 @@ def is_month_complete(spark: SparkSession, out_dir: str, month: str) -> bool:
     return month in completed_months(spark, out_dir)
 
 
-def _fill_empty_months(report: DataFrame, months: DataFrame, empty: DataFrame) -> DataFrame:
-    """Give months without any trip the rows the report has for an empty input.
-
-    ``empty`` is the report over an empty table: a fixed handful of rows (one
-    per column or per cleaning step), generated for each missing month.
-    """
-    rows = empty.collect()
-    fields = empty.schema.fields
-    structs = [F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
-    present = report.select(MONTH).distinct()
-    missing = months.join(present, MONTH, "left_anti")
-    return report.unionByName(missing.select(MONTH, F.inline(F.array(*structs))))
-
-
 def run_monthly_trip_report(spark: SparkSession, trips_path: str, zones_csv_path: str, out_dir: str,
                             first: str = "2025-01", last: str = "2025-12", top_n: int = 10,
                             force: bool = False) -> DataFrame:
@@ -182,30 +179,29 @@ def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out
     raw = (raw_all.filter(in_range).withColumn(MONTH, pickup_month())
            .filter(F.col(MONTH).isin(pending)))
     zones = files.read_csv(spark, zones_csv_path)
-    cube = trip_cube(quality.clean(raw), by=[MONTH]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        frames = report_frames(raw, cube, zones, top_n=top_n, by=[MONTH])
-        month_df = spark.createDataFrame([(m,) for m in pending], f"{MONTH} string")
-        empty_raw = raw_all.limit(0)
-        frames["null_counts"] = _fill_empty_months(
-            frames["null_counts"], month_df, quality.null_counts(empty_raw))
-        frames["cleaning_report"] = _fill_empty_months(
-            frames["cleaning_report"], month_df, quality.cleaning_report(empty_raw))
-        lines = None
-        for name in REPORTS:
-            part = _csv_lines(frames[name], name, month_df)
-            lines = part if lines is None else lines.unionByName(part)
-        # One job writes every report of every pending month: each (month, report)
-        # lands in one task as one file, header first, and only the months
-        # written are replaced. The job commits all of them together.
-        (lines.repartition(MONTH, REPORT).sortWithinPartitions(MONTH, REPORT, "_pos").drop("_pos")
-         .write.partitionBy(MONTH, REPORT).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .text(out_dir))
-        (month_df.select(F.col(MONTH).alias("value"), MONTH)
-         .write.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .text(f"{out_dir}/{COMPLETE_DIR}"))
-    finally:
-        cube.unpersist()
+    # Small, bounded intermediate results are written once to the shared folder
+    # (see run_trip_report).
+    cube = scratch_table(spark, trip_cube(quality.clean(raw), by=[MONTH]), "monthly_trip_cube")
+    month_df = spark.createDataFrame([(m,) for m in pending], f"{MONTH} string")
+    # At most one totals row per month; months without trips get zero counts.
+    per_month, _ = profile_totals(raw, [MONTH])
+    totals = scratch_table(spark, month_df.join(F.broadcast(per_month), MONTH, "left").na.fill(0),
+                           "monthly_trip_profile")
+    frames = report_frames(raw, cube, zones, top_n=top_n, by=[MONTH], totals=totals)
+    lines = None
+    for name in REPORTS:
+        part = _csv_lines(frames[name], name, month_df)
+        lines = part if lines is None else lines.unionByName(part)
+    # One job writes every report of every pending month: each (month, report)
+    # lands in one task as one file, header first, and only the months
+    # written are replaced. The job commits all of them together.
+    files_out = len(pending) * len(REPORTS)
+    (lines.repartition(files_out, MONTH, REPORT).sortWithinPartitions(MONTH, REPORT, "_pos").drop("_pos")
+     .write.partitionBy(MONTH, REPORT).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .text(out_dir))
+    (month_df.select(F.col(MONTH).alias("value"), MONTH)
+     .write.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .text(f"{out_dir}/{COMPLETE_DIR}"))
 
 
 def _monthly_rows(spark: SparkSession, out_dir: str, months: list[str]) -> DataFrame:

@@ -7,8 +7,9 @@ shared checkpoint folder (``spark.checkpoint.dir``), never on a machine-local pa
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -27,3 +28,16 @@ def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """A stable folder for one job's output, distinct for each set of inputs."""
     digest = hashlib.sha1("\0".join(keys).encode()).hexdigest()[:12] if keys else "default"
     return f"{shared_root(spark)}/ridelens/{job}/{digest}"
+
+
+def scratch_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used for small intermediate results that several later jobs read: it is
+    computed once, read back column-pruned, and survives the loss of executors
+    (unlike a cache). Each call writes a new folder; the files stay in the
+    shared scratch area.
+    """
+    path = f"{shared_root(spark)}/ridelens/scratch/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
