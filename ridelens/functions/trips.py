@@ -93,26 +93,47 @@ def tip_pct(tip: str = "tip_amount", fare: str = "fare_amount") -> Column:
     return F.try_divide(F.col(tip), F.col(fare)) * F.lit(100.0)
 
 
-def duration_minutes(start: str = PICKUP, end: str = DROPOFF) -> Column:
-    """Dropoff minus pickup in fractional minutes, microsecond precise."""
-    micros = F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
-    return micros / F.lit(60_000_000.0)
+_EPOCH_DATE = "1970-01-01"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a naive wall-clock time, counting every
+    day as 24 hours.
+
+    Built only from date and clock fields, which are independent of the session
+    time zone, so a trip across a daylight-saving change keeps its stored
+    length.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(c), F.lit(_EPOCH_DATE).cast("date")).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), c)
+    return (days * F.lit(_MICROS_PER_DAY) + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(c).cast("bigint") * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("bigint"))
 
 
-_EPOCH = "1970-01-01 00:00:00"
+def duration_minutes(start: str = PICKUP, end: str = DROPOFF) -> Column:
+    """Dropoff minus pickup in fractional minutes of stored wall-clock time."""
+    return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(60_000_000.0)
 
 
 def wall_clock_as_utc(ts: Column | str) -> Column:
     """A naive wall-clock timestamp as the instant with the same clock reading in UTC.
 
-    Exact and independent of the session time zone (no daylight-saving gaps),
-    for APIs that need an instant, such as streaming watermarks.
+    Exact and independent of the session time zone, for APIs that need an
+    instant, such as streaming watermarks.
     """
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c))
+    return F.timestamp_micros(wall_clock_micros(ts))
 
 
 def utc_as_wall_clock(ts: Column | str) -> Column:
-    """Inverse of :func:`wall_clock_as_utc`."""
+    """Inverse of :func:`wall_clock_as_utc`: the UTC clock reading of an instant, as a naive timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH).cast("timestamp_ntz"))
+    micros = F.unix_micros(c)
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int")
+    rest = micros - days.cast("bigint") * F.lit(_MICROS_PER_DAY)
+    date = F.date_add(F.lit(_EPOCH_DATE).cast("date"), days)
+    hour = (rest / F.lit(3_600_000_000)).cast("int")
+    minute = ((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    second = ((rest % F.lit(60_000_000)) / F.lit(1_000_000.0)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hour, minute, second)

@@ -115,3 +115,22 @@ def test_reversals_match_without_pairing(spark, sf0001):
     assert sum(v[0] for v in got.values()) == 5
     assert sum(v[1] for v in got.values()) == 4
     assert got["2030-06"] == (1, 0)
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from ridelens.functions.trips import duration_minutes, utc_as_wall_clock, wall_clock_as_utc
+    # 02:03 does not exist in New York on 2025-03-09; stored wall-clock times still differ by 20 minutes.
+    df = spark.createDataFrame([("2025-03-09 01:43:01.250", "2025-03-09 02:03:48"),
+                                ("1969-12-31 23:59:59", "1970-01-01 00:00:01")], "a string, b string") \
+        .selectExpr("cast(a as timestamp_ntz) as tpep_pickup_datetime", "cast(b as timestamp_ntz) as tpep_dropoff_datetime")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(duration_minutes().alias("m"),
+                        utc_as_wall_clock(wall_clock_as_utc("tpep_pickup_datetime")).alias("back"),
+                        F.col("tpep_pickup_datetime")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert abs(got[0].m - (20 * 60 + 46.75) / 60) < 1e-9
+    assert abs(got[1].m - 2 / 60) < 1e-9
+    assert all(r.back == r.tpep_pickup_datetime for r in got)
