@@ -72,8 +72,8 @@ def report_frames(raw: DataFrame, cube: DataFrame, zones: DataFrame, top_n: int
 def trip_reports(raw: DataFrame, zones: DataFrame, top_n: int = 10) -> dict[str, DataFrame]:
     """The nine reports of the trip report as lazy DataFrames, without writing them.
 
-    The analyses share one trip cube, which every frame reads; persist it when
-    several reports are evaluated.
+    Each frame evaluates its own pass over the trips; :func:`run_trip_report`
+    computes the shared cube and totals once when all nine are needed.
     """
     return report_frames(raw, trip_cube(quality.clean(raw)), zones, top_n=top_n)
 
