@@ -139,8 +139,10 @@ def start_cleaning(stream: DataFrame, out_dir: str, checkpoint_dir: str,
 def cleaning_report_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The running cleaning report: per-batch reports summed step by step."""
     schema = StructType.fromDDL("step_no int, step string, rows bigint, null_rows bigint")
-    batches = read_changes(spark, f"{out_dir}/report", schema)
-    return (batches.groupBy("step_no", "step")
+    batches = read_changes(spark, f"{out_dir}/report", schema).drop(BATCH_ID)
+    # The report of no rows (six steps of zeros) keeps all steps present before the first batch.
+    zeros = quality.cleaning_report(spark.createDataFrame([], TRIP_FILE_SCHEMA))
+    return (batches.unionByName(zeros).groupBy("step_no", "step")
             .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("null_rows").cast("bigint").alias("null_rows"))
             .orderBy("step_no"))
 

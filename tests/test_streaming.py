@@ -29,3 +29,9 @@ def test_restart_counts_every_row_once(spark, sf0001):
     assert report == [tuple(r) for r in quality.cleaning_report(raw).collect()]
     assert st.clean_rows(spark, clean_out).count() == quality.clean(raw).count()
     assert st.quarantined_rows(spark, clean_out).count() == raw.count() - quality.clean(raw).count()
+
+
+def test_cleaning_report_before_any_batch(spark):
+    run = tempfile.mkdtemp(prefix="ridelens-stream-")
+    rows = [(r.step_no, r.rows, r.null_rows) for r in st.cleaning_report_result(spark, f"{run}/none").collect()]
+    assert rows == [(k, 0, 0) for k in range(6)]
