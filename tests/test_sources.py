@@ -66,3 +66,20 @@ def test_normalize_missing_markers(spark):
     df = spark.createDataFrame([(1, "N/A", "", "Unknown"), (2, "n/a ", "NaN", None)], "id int, a string, b string, c string")
     got = [tuple(r) for r in normalize_missing(df).orderBy("id").collect()]
     assert got == [(1, None, None, "Unknown"), (2, "n/a ", None, None)]
+
+
+def test_validate_zoned_times_and_float_codes(spark):
+    names = schema.TRIP_COLUMNS
+    row = {c: None for c in names}
+    row.update({"VendorID": 2.0, "passenger_count": 1.5, "PULocationID": 1e30, "payment_type": 1.0,
+                "tpep_pickup_datetime": dt.datetime(2025, 7, 1, 8, 30), "tpep_dropoff_datetime": None,
+                "fare_amount": 12.5})
+    types = {c: "double" for c in names}
+    types.update({"tpep_pickup_datetime": "timestamp", "tpep_dropoff_datetime": "timestamp",
+                  "store_and_fwd_flag": "string"})
+    df = spark.createDataFrame([tuple(row[c] for c in names)], ", ".join(f"{c} {types[c]}" for c in names))
+    got = schema.validate_trips(df).first()
+    assert (got.VendorID, got.passenger_count, got.PULocationID, got.payment_type) == (2, None, None, 1)
+    # A zoned instant keeps the wall-clock reading it shows in the session.
+    assert got.tpep_pickup_datetime == dt.datetime(2025, 7, 1, 8, 30)
+    assert got.fare_amount == 12.5 and got.tpep_dropoff_datetime is None
