@@ -376,3 +376,28 @@ def refund_reversals(trips: DataFrame) -> DataFrame:
                  F.sum(F.least("_orig", "_rev")).cast("bigint").alias("matched"),
                  F.sum(F.col("_rev") * F.col("_abs_fare_amount")).alias("reversed_fare"))
             .orderBy("month"))
+
+
+def fare_per_mile_outliers(clean: DataFrame, k: float = 3.0, accuracy: int = 10_000) -> DataFrame:
+    """Clean trips whose fare per mile lies outside [Q1 - k*IQR, Q3 + k*IQR] of their
+    pickup zone and hour, a sign of a meter fault or a mistyped distance.
+
+    Quartiles are approximate (``percentile_approx``, rank error at most
+    1/``accuracy`` of the group). The bounds table has at most one row per zone
+    and hour, so it joins back to the trips through a size-checked broadcast:
+    two scans, no shuffle of trips.
+    """
+    from ridelens.operators.zones import bounded_broadcast
+    per_mile = clean.withColumns({"pickup_hour": pickup_hour(),
+                                  "fare_per_mile": F.try_divide(F.col("fare_amount"), F.col("trip_distance"))})
+    quartiles = (per_mile.groupBy("PULocationID", "pickup_hour")
+                 .agg(F.percentile_approx("fare_per_mile", [0.25, 0.75], accuracy).alias("_q")))
+    spread = F.col("_q")[1] - F.col("_q")[0]
+    bounds = quartiles.select(
+        F.col("PULocationID").alias("_zone"), F.col("pickup_hour").alias("_hour"),
+        (F.col("_q")[0] - F.lit(k) * spread).alias("low_per_mile"),
+        (F.col("_q")[1] + F.lit(k) * spread).alias("high_per_mile"))
+    joined = per_mile.join(bounded_broadcast(bounds),
+                           (F.col("PULocationID") == F.col("_zone")) & (F.col("pickup_hour") == F.col("_hour")))
+    outside = (F.col("fare_per_mile") < F.col("low_per_mile")) | (F.col("fare_per_mile") > F.col("high_per_mile"))
+    return joined.filter(outside).drop("_zone", "_hour")

@@ -313,3 +313,7 @@ def airport_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def refund_reversals(spark: SparkSession, folder: str) -> DataFrame:
     return trips.refund_reversals(tables.read_trips(spark, folder))
+
+
+def fare_per_mile_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.fare_per_mile_outliers(_clean(spark, folder))

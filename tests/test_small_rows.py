@@ -56,3 +56,27 @@ def test_sample_on_odd_rows(spark):
         pool[repr(tuple(r))] -= 1
         assert pool[repr(tuple(r))] >= 0
     assert sampling.seeded_sample(df, 100, seed=5).count() == len(rows)
+
+
+def test_fare_per_mile_outliers_against_brute_force(spark):
+    rng = random.Random(8)
+    schema = ("tpep_pickup_datetime timestamp_ntz, PULocationID int, fare_amount double, trip_distance double")
+    rows = []
+    for zone in (1, 2):
+        for _ in range(200):
+            d = round(rng.uniform(0.5, 8.0), 2)
+            rows.append((dt.datetime(2025, 6, 2, 9, 10), zone, round(d * rng.uniform(2.8, 3.4), 2), d))
+    rows.append((dt.datetime(2025, 6, 2, 9, 20), 1, 300.0, 1.0))    # 300 per mile: a meter fault
+    rows.append((dt.datetime(2025, 6, 2, 9, 30), 2, 5.0, 2000.0))   # absurd distance
+    rows.append((dt.datetime(2025, 6, 2, 14, 0), 3, 50.0, 1.0))     # alone in its group: never an outlier
+    df = spark.createDataFrame(rows, schema)
+    got = sorted((r.PULocationID, r.fare_amount) for r in trips.fare_per_mile_outliers(df).collect())
+    expected = []
+    for zone in (1, 2, 3):
+        group = [(f, d) for t, z, f, d in rows if z == zone and t.hour == (14 if zone == 3 else 9)]
+        per_mile = sorted(f / d for f, d in group)
+        q1, q3 = _exact_quantile(per_mile, 0.25), _exact_quantile(per_mile, 0.75)
+        lo, hi = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+        expected += [(zone, f) for f, d in group if f / d < lo or f / d > hi]
+    assert got == sorted(expected)
+    assert (1, 300.0) in got and (2, 5.0) in got
