@@ -378,16 +378,17 @@ def refund_reversals(trips: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
-def fare_per_mile_outliers(clean: DataFrame, k: float = 3.0, accuracy: int = 10_000) -> DataFrame:
+def fare_per_mile_outliers(clean: DataFrame, k: float = 3.0, accuracy: int = 1_000) -> DataFrame:
     """Clean trips whose fare per mile lies outside [Q1 - k*IQR, Q3 + k*IQR] of their
     pickup zone and hour, a sign of a meter fault or a mistyped distance.
 
     Quartiles are approximate (``percentile_approx``, rank error at most
     1/``accuracy`` of the group). The bounds table has at most one row per zone
-    and hour, so it joins back to the trips through a size-checked broadcast:
-    two scans, no shuffle of trips.
+    and hour; it is written once to the shared folder and joins back to the
+    trips through a size-checked broadcast: two scans, no shuffle of trips.
     """
     from ridelens.operators.zones import bounded_broadcast
+    from ridelens.sources.workspace import scratch_table
     per_mile = clean.withColumns({"pickup_hour": pickup_hour(),
                                   "fare_per_mile": F.try_divide(F.col("fare_amount"), F.col("trip_distance"))})
     quartiles = (per_mile.groupBy("PULocationID", "pickup_hour")
@@ -397,6 +398,9 @@ def fare_per_mile_outliers(clean: DataFrame, k: float = 3.0, accuracy: int = 10_
         F.col("PULocationID").alias("_zone"), F.col("pickup_hour").alias("_hour"),
         (F.col("_q")[0] - F.lit(k) * spread).alias("low_per_mile"),
         (F.col("_q")[1] + F.lit(k) * spread).alias("high_per_mile"))
+    # Written once, so the size check and the join read the small result
+    # instead of recomputing the quartiles.
+    bounds = scratch_table(clean.sparkSession, bounds, "fare_per_mile_bounds")
     joined = per_mile.join(bounded_broadcast(bounds),
                            (F.col("PULocationID") == F.col("_zone")) & (F.col("pickup_hour") == F.col("_hour")))
     outside = (F.col("fare_per_mile") < F.col("low_per_mile")) | (F.col("fare_per_mile") > F.col("high_per_mile"))
