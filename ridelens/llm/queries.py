@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import decontamination, mixing, personal_data, quality, simhash, tokens
+from ridelens.llm import decontamination, mixing, personal_data, quality, simhash, tokens, warc
 from ridelens.sources.tables import read_table
+from ridelens.sources.workspace import job_dir
 
 DOCUMENTS = "documents"
 
@@ -56,3 +58,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_contamination(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, "benchmark"), n=10)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         _sha256_of("item_ids").alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size, digest and place."""
+    pages = read_table(spark, folder, "pages")
+    index = warc.write_archives(pages, f"{job_dir(spark, 'archives', folder)}/{uuid.uuid4().hex}")
+    kind = pages.schema["page_id"].dataType
+    return warc.read_records(index).select(
+        F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"))
