@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import decontamination, mixing, personal_data, quality, simhash, tokens, warc
+from ridelens.llm import decontamination, mixing, personal_data, quality, repeats, simhash, tokens, warc
 from ridelens.sources.tables import read_table
 from ridelens.sources.workspace import job_dir
 
@@ -68,3 +68,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_records(index).select(
         F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without byte strings of 200 that occur elsewhere."""
+    cut = repeats.remove_repeats(read_table(spark, folder, DOCUMENTS), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
