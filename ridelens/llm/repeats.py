@@ -10,7 +10,8 @@ A difference cover keeps the number of suffixes small. Its positions recur every
 distance from their starts. First only cover positions are named, by as many bytes
 as equal strings surely share there. Suffixes without such a tie nearby are
 settled. Ties of cover positions over a longer stretch settle all strings inside
-it, and only the suffixes left over are named by their full length.
+it. Of such a stretch only the first copy goes on, to stand for the others; its
+suffixes and those still open are named by their full length.
 
 Documents are packed into blocks of text that stay where they are, in a table
 bucketed by block; what travels are the names and, back, one bit for each.
@@ -74,9 +75,10 @@ def _names(data: np.ndarray, positions: np.ndarray, length: int, seed: int) -> n
     return names ^ names >> np.uint64(29)
 
 
-def _search(lengths: np.ndarray, length: int) -> Generator[Question, np.ndarray, np.ndarray]:
+def _search(lengths: np.ndarray, length: int) -> Generator[Question, tuple[np.ndarray, np.ndarray], np.ndarray]:
     """Finds a block's strings that occur elsewhere: asks which positions are tied, gets
-    a boolean for each, and returns a mask of the starts of repeated strings."""
+    a boolean for each and another that tells whether an equal string comes earlier,
+    and returns a mask of the starts of repeated strings."""
     ends, size = np.cumsum(lengths), int(lengths.sum())
     end_of = lambda p: ends[np.searchsorted(ends, p, "right")]
     in_cover = np.zeros(PERIOD, bool)
@@ -86,16 +88,18 @@ def _search(lengths: np.ndarray, length: int) -> Generator[Question, np.ndarray,
     del from_start
     sure, stretch = length - PERIOD + 1, length + PERIOD - 1
     cover = cover[cover + sure <= end_of(cover)]
-    tied = yield cover, sure, SHORT_NAME
+    tied, _ = yield cover, sure, SHORT_NAME
     cover = cover[tied]
 
     long = cover[cover + stretch <= end_of(cover)]
-    tied = yield long, stretch, FULL_NAME
+    tied, copied = yield long, stretch, FULL_NAME
     settled = _within(long[tied], long[tied] + PERIOD, size)
 
-    left = np.flatnonzero(_within(np.maximum(cover - PERIOD + 1, 0), cover + 1, size) & ~settled)
+    # A string inside a later copy is also in the first, so some occurrence is always asked for.
+    later = _within(long[copied], long[copied] + PERIOD, size)
+    left = np.flatnonzero(_within(np.maximum(cover - PERIOD + 1, 0), cover + 1, size) & ~later)
     left = left[left + length <= end_of(left)]
-    tied = yield left, length, FULL_NAME
+    tied, _ = yield left, length, FULL_NAME
     settled[left[tied]] = True
     return settled
 
@@ -112,9 +116,9 @@ class _Exchange:
     def __init__(self, data: np.ndarray, question: Question, buckets: int) -> None:
         positions, length, self.width = question
         names = _names(data, positions, length, seed=1)
-        self.names, first, self.inverse, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        self.names, self.first, self.inverse, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
         self.repeated = counts > 1
-        bucket = _names(data, positions, length, seed=2)[first] % np.uint64(buckets)
+        bucket = _names(data, positions, length, seed=2)[self.first] % np.uint64(buckets)
         self.order = np.argsort(bucket, kind="stable")
         self.bounds = np.searchsorted(bucket[self.order], np.arange(buckets + 1, dtype=np.uint64))
 
@@ -124,13 +128,17 @@ class _Exchange:
             if a < b:
                 yield bucket, raw[a:b].tobytes()
 
-    def tied(self, answers: dict[int, bytes]) -> np.ndarray:
-        """For each position whether its string occurs elsewhere, here or in another block."""
-        found = np.zeros(len(self.names), bool)
+    def answer(self, answers: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For each position whether its string occurs elsewhere, here or in another
+        block, and whether one of those comes earlier."""
+        found = np.zeros((2, len(self.names)), bool)
         for bucket, bits in answers.items():
             a, b = self.bounds[bucket:bucket + 2]
-            found[self.order[a:b]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-        return (found | self.repeated)[self.inverse]
+            both = np.frombuffer(bits, np.uint8).reshape(2, -1)
+            found[:, self.order[a:b]] = np.unpackbits(both, axis=1, count=b - a)
+        later = np.ones(len(self.inverse), bool)
+        later[self.first] = False
+        return (found[0] | self.repeated)[self.inverse], later | found[1][self.inverse]
 
 
 def _resume(data: np.ndarray, lengths: np.ndarray, length: int, answers: pa.Table | None, steps: int, buckets: int):
@@ -142,24 +150,27 @@ def _resume(data: np.ndarray, lengths: np.ndarray, length: int, answers: pa.Tabl
         by_step[step][bucket] = bits
     for answer in by_step:
         try:
-            exchange = _Exchange(data, search.send(exchange.tied(answer)), buckets)
+            exchange = _Exchange(data, search.send(exchange.answer(answer)), buckets)
         except StopIteration as end:
             return end.value
     return exchange
 
 
 def _tied_names(names: pa.Table, step: int, width: int) -> pa.Table:
-    """One bucket: a bit for each name, set if another block sent the same."""
+    """One bucket: for each name whether another block sent the same, and whether an earlier one did."""
+    names = names.sort_by("block")
     sent = [np.frombuffer(n, np.uint8).reshape(-1, width) for n in names.column("names").to_pylist()]
     whole = np.zeros((sum(map(len, sent)), 8), np.uint8)
     whole[:, :width] = np.concatenate(sent)
     whole = whole.view(np.uint64).ravel()
-    ordered = np.sort(whole)
-    tied = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    at = np.searchsorted(tied, whole)
-    flags = tied[np.minimum(at, len(tied) - 1)] == whole if len(tied) else np.zeros(len(whole), bool)
-    pieces = np.split(flags, np.cumsum([len(s) for s in sent])[:-1])
-    rows = [(block, step, bucket, np.packbits(piece).tobytes())
+    order = np.argsort(whole, kind="stable")
+    same = whole[order][1:] == whole[order][:-1]
+    flags = np.zeros((2, len(whole)), bool)
+    flags[1, order[1:]] = same
+    flags[0, order[:-1]] = same
+    flags[0] |= flags[1]
+    pieces = np.split(flags, np.cumsum([len(s) for s in sent])[:-1], axis=1)
+    rows = [(block, step, bucket, np.packbits(piece, axis=1).tobytes())
             for block, bucket, piece in zip(names.column("block").to_pylist(), names.column("bucket").to_pylist(), pieces)
             if piece.any()]
     types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
