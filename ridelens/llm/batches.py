@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -39,5 +40,5 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in columns)],
                                              names=["id", *names])
 
-    names = [part.split()[0] for part in schema.split(", ")]
+    names = re.findall(r"(\w+) [^,]+", re.sub("<.*?>+", "", schema))
     return picked.mapInArrow(run, f"id {id_type}, {schema}").withColumnRenamed("id", id_col)

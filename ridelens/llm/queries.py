@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import decontamination, mixing, personal_data, quality, repeats, simhash, tokens, warc
+from ridelens.llm import decontamination, language_model, licences, mixing, personal_data, quality, repeats, simhash, tokens, warc
 from ridelens.sources.tables import read_table
 from ridelens.sources.workspace import job_dir
 
@@ -76,3 +76,16 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document scored by a backoff model learned from four fifths of them."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
+    return language_model.score(read_table(spark, folder, DOCUMENTS), training)
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states, by name, and the highest likeness to a template."""
+    found = licences.find_licences(read_table(spark, folder, DOCUMENTS))
+    return found.select("doc_id", F.size("licences").cast("long").alias("n_licences"),
+                        F.concat_ws(",", "licences.name").alias("licences"), F.array_max("licences.likeness").alias("likeness"))

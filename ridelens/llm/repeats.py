@@ -20,7 +20,6 @@ bucketed by block; what travels are the names and, back, one bit for each.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Generator, Iterator
 
 import numpy as np
@@ -28,17 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.batches import slices, utf8
-from ridelens.sources.workspace import shared_root
+from ridelens.llm.blocks import TABLE_BUCKET_TEXT, pack, stored_by_block
 
 #: A perfect difference set: every number below PERIOD is the difference of two of these, modulo PERIOD.
 PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 
-BLOCK_BYTES = 4 << 20
-#: Text whose names make one bucket, and text in one bucket of the table of blocks.
+#: Text whose names make one bucket.
 BUCKET_TEXT = 16 << 20
-TABLE_BUCKET_TEXT = 32 << 20
 #: Bytes of a name: few where a false tie only costs a second look, all where it counts.
 SHORT_NAME, FULL_NAME = 5, 8
 
@@ -177,37 +173,6 @@ def _tied_names(names: pa.Table, step: int, width: int) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, types)], names=["block", "step", "bucket", "bits"])
 
 
-def _stored_by_block(df: DataFrame, buckets: int) -> DataFrame:
-    """``df`` written to the shared folder as a table bucketed by ``block``, so that
-    grouping and joining by block moves nothing."""
-    name = f"blocks_{uuid.uuid4().hex}"
-    (df.write.bucketBy(buckets, "block").option("compression", "zstd")
-     .option("path", f"{shared_root(df.sparkSession)}/ridelens/scratch/{name}").saveAsTable(name))
-    return df.sparkSession.table(name)
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents (id, text) packed into blocks; a document is never divided."""
-    ids, texts, held = [], [], 0
-
-    def block() -> pa.RecordBatch:
-        own = pa.concat_arrays(ids)
-        lists = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([uuid.uuid4().int >> 65], pa.int64()), lists(own), lists(pa.array(list(map(len, texts)), pa.int32())),
-             pa.array([b"".join(texts)], pa.binary())], names=["block", "ids", "lengths", "data"])
-
-    for batch in slices(batches):
-        ids.append(batch.column(0))
-        texts += utf8(batch.column(1))
-        held += sum(map(len, texts[-batch.num_rows:]))
-        if held >= BLOCK_BYTES:
-            yield block()
-            ids, texts, held = [], [], 0
-    if texts:
-        yield block()
-
-
 def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``n_bytes``, the byte ``spans`` (start, end) removed and the ``kept`` bytes.
 
@@ -223,8 +188,8 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
     id_type = picked.schema["id"].dataType.simpleString()
     total = picked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, table_buckets = (max(1, math.ceil(total / text)) for text in (BUCKET_TEXT, TABLE_BUCKET_TEXT))
-    blocks = _stored_by_block(
-        picked.mapInArrow(_pack, f"block bigint, ids array<{id_type}>, lengths array<int>, data binary"), table_buckets)
+    blocks = stored_by_block(
+        picked.mapInArrow(pack, f"block bigint, ids array<{id_type}>, lengths array<int>, data binary"), table_buckets)
 
     def searched(block: pa.Table, answers: pa.Table | None, steps: int):
         data = np.frombuffer(block.column("data")[0].as_py(), np.uint8)
@@ -258,11 +223,11 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
         return pa.table([block.column("ids").combine_chunks().flatten(), pa.array(lengths), pa.array(spans, span),
                          pa.array(kept, pa.binary())], names=["id", "n_bytes", "spans", "kept"])
 
-    answers = _stored_by_block(docs.sparkSession.createDataFrame([], _ANSWERS), table_buckets)
+    answers = stored_by_block(docs.sparkSession.createDataFrame([], _ANSWERS), table_buckets)
     for step, width in enumerate((SHORT_NAME, FULL_NAME, FULL_NAME)):
         sent = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(ask(step), "block bigint, bucket int, names binary")
         found = sent.groupBy("bucket").applyInArrow(compare(step, width), _ANSWERS)
-        answers = _stored_by_block(found.unionByName(answers), table_buckets)
+        answers = stored_by_block(found.unionByName(answers), table_buckets)
     done = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         finish, f"id {id_type}, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary")
     return done.withColumnRenamed("id", id_col)
