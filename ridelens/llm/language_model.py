@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from ridelens.llm.blocks import TABLE_BUCKET_TEXT, pack, stored_by_block
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Text whose words or pairs make one bucket.
-BUCKET_TEXT = 16 << 20
+BUCKET_TEXT = 8 << 20
 #: Training occurrences of a first word that one bucket takes.
 CONTEXT_SHARE = 1_000_000
 _SECOND_BYTES = 6
@@ -108,7 +109,7 @@ class _Block:
         order, bounds = self.word_buckets()
         for bucket, (a, b) in enumerate(zip(bounds, bounds[1:])):
             if a < b:
-                yield bucket, self.words[order[a:b]].tobytes(), None, None, None, counts[order[a:b]].tobytes()
+                yield bucket, self.words[order[a:b]].tobytes(), None, None, None, _small(counts[order[a:b]])
 
     def word_counts(self, answers: dict[int, tuple]) -> np.ndarray:
         order, bounds = self.word_buckets()
@@ -143,10 +144,10 @@ class _Block:
             asked = self.asked[self.asked_bounds[bucket]:self.asked_bounds[bucket + 1]]
             own = self.order[self.pair_bounds[bucket]:self.pair_bounds[bucket + 1]]
             if len(asked):
-                sizes = np.bincount(np.searchsorted(asked, self.first[own]), minlength=len(asked)).astype(np.uint32)
+                sizes = np.bincount(np.searchsorted(asked, self.first[own]), minlength=len(asked))
                 seconds = self.words[self.second[own]].view(np.uint8).reshape(-1, 8)[:, :_SECOND_BYTES]
-                yield (bucket, self.words[asked].tobytes(), sizes.tobytes(), seconds.tobytes(),
-                       counts[self.second[own]].astype(np.uint32).tobytes(), self.pair_counts[own].tobytes())
+                yield (bucket, self.words[asked].tobytes(), _small(sizes), seconds.tobytes(),
+                       _small(counts[self.second[own]]), _small(self.pair_counts[own]))
 
     def scores(self, counts: np.ndarray, answers: dict[int, tuple], words: Level, pairs: Level) -> np.ndarray:
         """log10 P of every token."""
@@ -166,6 +167,16 @@ class _Block:
         return np.log10(p)[self.pair_of]
 
 
+def _small(counts: np.ndarray) -> bytes:
+    """Counts, most of them small, as compressed bytes."""
+    return zstandard.compress(counts.astype(np.uint32).tobytes(), 1)
+
+
+def _counts(table: pa.Table, column: str) -> np.ndarray:
+    """What all rows of a column of compressed counts hold."""
+    return np.concatenate([np.frombuffer(zstandard.decompress(v), np.uint32) for v in table.column(column).to_pylist()])
+
+
 def _arrays(table: pa.Table, column: str, dtype) -> list[np.ndarray]:
     return [np.frombuffer(v, dtype) for v in table.column(column).to_pylist()]
 
@@ -184,7 +195,7 @@ def _add_words(sent: pa.Table) -> pa.Table:
     """One bucket of words: training counts for every sender, and the bucket's totals."""
     words = _arrays(sent, "words", np.uint64)
     _, inverse = np.unique(np.concatenate(words), return_inverse=True)
-    total = np.bincount(inverse, np.concatenate(_arrays(sent, "counts", np.uint32))).astype(np.int64)
+    total = np.bincount(inverse, _counts(sent, "counts")).astype(np.int64)
     bucket = sent.column("bucket")[0].as_py()
     back = np.split(total[inverse].astype(np.uint32), np.cumsum([len(w) for w in words])[:-1])
     whole = np.concatenate((_seen(total), [total.sum(), (total > 0).sum()])).astype(np.int64)
@@ -196,20 +207,20 @@ def _add_pairs(words: Level):
     def add(sent: pa.Table) -> pa.Table:
         """One bucket of pairs: for every sender the pairs' training counts and, for each
         first word, how many second words occurred once, twice, ... and their P(w) in all."""
-        firsts, sizes = _arrays(sent, "words", np.uint64), _arrays(sent, "sizes", np.uint32)
+        firsts = _arrays(sent, "words", np.uint64)
         names, first_of = np.unique(np.concatenate(firsts), return_inverse=True)
-        pair_first = np.repeat(first_of, np.concatenate(sizes))
+        pair_first = np.repeat(first_of, _counts(sent, "sizes"))
         seconds = [s.reshape(-1, _SECOND_BYTES) for s in _arrays(sent, "seconds", np.uint8)]
         keys = np.zeros((len(pair_first), 8), np.uint8)
         keys[:, :_SECOND_BYTES] = np.concatenate(seconds)
         keys = keys.view(np.uint64).ravel() * np.uint64(0x9E3779B97F4A7C15) + names[pair_first]
         _, index, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        total = np.bincount(inverse, np.concatenate(_arrays(sent, "counts", np.uint32)), len(index)).astype(np.int64)
+        total = np.bincount(inverse, _counts(sent, "counts"), len(index)).astype(np.int64)
         first, known = pair_first[index], total > 0
         seen = np.zeros((len(names), DISCOUNTED + 1), np.uint32)
         few = known & (total <= DISCOUNTED + 1)
         np.add.at(seen, (first[few], total[few] - 1), 1)
-        single = words.word_probability(np.concatenate(_arrays(sent, "totals", np.uint32))[index].astype(np.int64))
+        single = words.word_probability(_counts(sent, "totals")[index].astype(np.int64))
         mass = np.bincount(first[known], single[known], len(names))
         bucket = sent.column("bucket")[0].as_py()
         back = np.split(total[inverse].astype(np.uint32), np.cumsum([len(s) for s in seconds])[:-1])
