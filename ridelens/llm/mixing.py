@@ -23,7 +23,7 @@ from ridelens.sources.workspace import scratch_table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 #: Documents of one source and similar size that a task should order at a time.
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 
 
 def targets(sources: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
