@@ -84,6 +84,21 @@ def top_words_by_book(counts_by_book: DataFrame, n: int = 10, id_col: str = ID,
     return ranked.select(id_col, F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
+def distinctive_words_by_book(counts_by_book: DataFrame, n: int = 10, id_col: str = ID,
+                              stop_words=T.STOP_WORDS, min_length: int = 2) -> DataFrame:
+    """Per document, its ``n`` ranked words of highest count per document that uses them.
+
+    Document frequencies are counted first, so a common word is one row of the join
+    side it repeats in, and Spark splits that side where it is skewed.
+    """
+    kept = counts_by_book.filter(T.is_ranked_word("word", stop_words, min_length))
+    scored = kept.join(word_document_frequency(kept).select("word", "books"), "word").withColumn(
+        "score", F.col("count") / F.col("books"))
+    w = Window.partitionBy(id_col).orderBy(F.desc("score"), F.asc("word"))
+    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    return ranked.select(id_col, F.col("rank").cast("int").alias("rank"), "word", "count", "books", "score")
+
+
 def book_totals(docs: DataFrame, id_col: str = ID) -> DataFrame:
     """Per document: lines, total tokens and distinct tokens, computed row-locally."""
     toks = T.tokens("text")

@@ -27,6 +27,7 @@ from ridelens.functions.trips import (
     pickup_hour,
     pickup_month,
     tip_pct,
+    wall_clock_micros,
     weekday_index,
     weekday_name,
 )
@@ -335,9 +336,8 @@ def airport_trip_summary(clean: DataFrame, zones: DataFrame, airport_service_zon
     Airport ids come from the lookup's service zone; the id list is a small
     broadcast side whose size is checked before broadcasting.
     """
-    from ridelens.operators.zones import bounded_broadcast
-    airports = bounded_broadcast(zones.filter(F.col("service_zone") == F.lit(airport_service_zone))
-                                 .select(F.col("LocationID").alias("_airport")).distinct())
+    airports = (zones.filter(F.col("service_zone") == F.lit(airport_service_zone))
+                .select(F.col("LocationID").alias("_airport")).distinct())
     pu = clean.join(airports.withColumnRenamed("_airport", "_pu"), F.col("PULocationID") == F.col("_pu"), "left")
     both = pu.join(airports.withColumnRenamed("_airport", "_do"), F.col("DOLocationID") == F.col("_do"), "left")
     at_airport = both.filter(F.col("_pu").isNotNull() | F.col("_do").isNotNull())
@@ -387,7 +387,6 @@ def fare_per_mile_outliers(clean: DataFrame, k: float = 3.0, accuracy: int = 1_0
     and hour; it is written once to the shared folder and joins back to the
     trips through a size-checked broadcast: two scans, no shuffle of trips.
     """
-    from ridelens.operators.zones import bounded_broadcast
     from ridelens.sources.workspace import scratch_table
     per_mile = clean.withColumns({"pickup_hour": pickup_hour(),
                                   "fare_per_mile": F.try_divide(F.col("fare_amount"), F.col("trip_distance"))})
@@ -401,7 +400,24 @@ def fare_per_mile_outliers(clean: DataFrame, k: float = 3.0, accuracy: int = 1_0
     # Written once, so the size check and the join read the small result
     # instead of recomputing the quartiles.
     bounds = scratch_table(clean.sparkSession, bounds, "fare_per_mile_bounds")
-    joined = per_mile.join(bounded_broadcast(bounds),
+    joined = per_mile.join(bounds,
                            (F.col("PULocationID") == F.col("_zone")) & (F.col("pickup_hour") == F.col("_hour")))
     outside = (F.col("fare_per_mile") < F.col("low_per_mile")) | (F.col("fare_per_mile") > F.col("high_per_mile"))
     return joined.filter(outside).drop("_zone", "_hour")
+
+
+def late_arrival_profile(arrivals: DataFrame) -> DataFrame:
+    """Per pickup month: records by whole days from pickup to arrival, rounded down.
+
+    ``covered_pct`` is the share of the month's records with a known arrival that
+    came in that many days or fewer. Records without an arrival time are counted
+    in a row with NULL days.
+    """
+    late = wall_clock_micros("arrived_at") - wall_clock_micros("tpep_pickup_datetime")
+    days = F.floor(late / F.lit(86_400_000_000)).cast("int")
+    counts = arrivals.groupBy(F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month"), days.alias("days_late")).agg(
+        F.count(F.lit(1)).alias("records"))
+    month = Window.partitionBy("month", F.col("days_late").isNull())
+    upto = month.orderBy("days_late").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covered = F.when(F.col("days_late").isNotNull(), F.lit(100.0) * F.sum("records").over(upto) / F.sum("records").over(month))
+    return counts.withColumn("covered_pct", covered)

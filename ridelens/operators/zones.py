@@ -1,8 +1,7 @@
 """Joining trip keys to the zone lookup.
 
-The lookup is a small dimension (one row per zone). It is broadcast only after
-its size has been checked with a bounded count; a lookup beyond the bound is
-joined with an ordinary shuffle join instead. Trip tables are aggregated to
+The lookup is a small dimension (one row per zone), which Spark broadcasts as long
+as its size in bytes is below the session's threshold. Trip tables are aggregated to
 one row per zone id (or id pair) before the join wherever the result allows.
 """
 
@@ -13,23 +12,10 @@ from pyspark.sql import functions as F
 
 UNKNOWN_ZONE = "Unknown"
 
-# Largest lookup, in rows, that is shipped to every executor.
-MAX_BROADCAST_ROWS = 100_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is returned unmarked.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
-def zone_names(zones: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def zone_names(zones: DataFrame) -> DataFrame:
     """The lookup reduced to (LocationID, Zone, Borough), ready to join."""
-    return bounded_broadcast(zones.select("LocationID", "Zone", "Borough"), max_rows)
+    return zones.select("LocationID", "Zone", "Borough")
 
 
 def with_zone_names(df: DataFrame, zones: DataFrame, id_col: str, zone_col: str = "Zone",
@@ -78,7 +64,7 @@ def unnamed_zone_ids(trips: DataFrame, zones: DataFrame, missing_marker: str = "
     named = (zones.groupBy(F.col("LocationID").alias("__zone_id"))
              .agg(F.lit(True).alias("__in_lookup"),
                   F.max(F.col("Zone").isNotNull() & (F.col("Zone") != F.lit(missing_marker))).alias("__named")))
-    joined = per_id.join(bounded_broadcast(named), F.col("location_id") == F.col("__zone_id"), "left")
+    joined = per_id.join(named, F.col("location_id") == F.col("__zone_id"), "left")
     return (joined.filter(~F.coalesce(F.col("__named"), F.lit(False)))
             .select(F.col("location_id").cast("int").alias("location_id"),
                     F.coalesce(F.col("__in_lookup"), F.lit(False)).alias("in_lookup"),

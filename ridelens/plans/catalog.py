@@ -253,6 +253,14 @@ def top_words_by_book(spark: SparkSession, folder: str) -> DataFrame:
     return text.top_words_by_book(text.word_count_by_book(_stripped(spark, folder)), n=10)
 
 
+def distinctive_words_by_book(spark: SparkSession, folder: str) -> DataFrame:
+    return text.distinctive_words_by_book(text.word_count_by_book(_stripped(spark, folder)), n=10)
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.late_arrival_profile(tables.read_table(spark, folder, "trip_arrivals"))
+
+
 def book_totals(spark: SparkSession, folder: str) -> DataFrame:
     return text.book_totals(_stripped(spark, folder))
 

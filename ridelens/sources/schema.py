@@ -85,13 +85,15 @@ def validate_trips(df: DataFrame) -> DataFrame:
     dropoff become timestamp without time zone. Extra columns are dropped, and a
     missing column raises :class:`TripSchemaError` naming it.
     """
-    present = {f.name: f.dataType for f in df.schema.fields}
+    # Columns are taken by position, as their names may differ only in case.
+    present = {f.name: (f"_{k}", f.dataType) for k, f in enumerate(df.schema.fields)}
     missing = [c for c in TRIP_COLUMNS if c not in present]
     if missing:
         raise TripSchemaError(f"trip data is missing expected column(s): {', '.join(missing)}")
     out = []
     for name in TRIP_COLUMNS:
-        col, src = F.col(name), present[name]
+        position, src = present[name]
+        col = F.col(position)
         if name in COUNT_CODE_COLUMNS:
             c = _whole_number_as_bigint(col, src)
         elif name in TIME_COLUMNS:
@@ -101,4 +103,4 @@ def validate_trips(df: DataFrame) -> DataFrame:
         else:
             c = col.try_cast("double")
         out.append(c.alias(name))
-    return df.select(*out)
+    return df.toDF(*(f"_{k}" for k in range(len(df.columns)))).select(*out)

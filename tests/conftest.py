@@ -87,7 +87,7 @@ def duckdb_result(sql: str, folder: str):
     """(column names, rows) of ``sql`` over the folder's tables registered as views."""
     import duckdb
     con = duckdb.connect()
-    for name in ("taxi_trips", "taxi_zones", "book_texts"):
+    for name in ("taxi_trips", "taxi_zones", "trip_arrivals", "book_texts"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]

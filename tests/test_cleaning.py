@@ -18,16 +18,16 @@ def _report(df):
     return [(r.step_no, r.step, r.rows, r.null_rows) for r in quality.cleaning_report(df).collect()]
 
 
-def test_five_rows_one_per_rule(spark):
-    df = spark.createDataFrame([
-        (10.0, 2.0, 1, T8, T830),
-        (0.0, 2.0, 1, T8, T830),
-        (10.0, 0.0, 1, T8, T830),
-        (10.0, 2.0, 0, T8, T830),
-        (10.0, 2.0, 1, T9, T8),
-    ], SCHEMA)
-    assert quality.clean(df).count() == 1
-    assert [r[2] for r in _report(df)] == [5, 1, 1, 1, 1, 1]
+def test_each_rule_counts_its_own_failures(spark):
+    noon = dt.datetime(2025, 6, 3, 12)
+    rides = {"valid": (7.25, 1.4, 2, 9), "fare": (-3.5, 0.0, 0, -5), "distance": (18.0, -0.1, 0, -5),
+             "passengers": (31.75, 6.2, 0, -5), "times": (12.5, 3.3, 4, -5)}
+    times_seen = {"valid": 6, "fare": 1, "distance": 4, "passengers": 2, "times": 3}
+    rows = [(fare, miles, people, noon, noon + dt.timedelta(minutes=minutes))
+            for kind, (fare, miles, people, minutes) in rides.items() for _ in range(times_seen[kind])]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert quality.clean(df).count() == 6
+    assert [r[2] for r in _report(df)] == [16, 1, 4, 2, 3, 6]
 
 
 def test_null_outcomes_are_counted_apart(spark):
