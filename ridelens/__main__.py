@@ -5,7 +5,7 @@ Examples::
     python -m ridelens query trips_by_hour --tables /data/tables --out /out/by_hour
     python -m ridelens trip-report --trips /data/taxi_trips.parquet --zones /data/zones.csv --out /out/report
     python -m ridelens monthly-report --trips ... --zones ... --out ... --first 2025-01 --last 2025-12
-    python -m ridelens word-report --tables /data/tables --out /out/words
+    python -m ridelens word-report --files /data/books --out /out/words
     python -m ridelens sample-extract --tables /data/tables --out /out/sample --n 1000 --seed 42
 
 Queries print their first rows unless ``--out`` is given, in which case the
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import isfunction
 
 from pyspark.sql import SparkSession
 
@@ -43,12 +44,15 @@ def _parser() -> argparse.ArgumentParser:
             r.add_argument("--force", action="store_true", help="rewrite months already finished")
 
     w = sub.add_parser("word-report", help="write the top words and corpus totals as CSV")
-    w.add_argument("--tables", required=True)
+    books = w.add_mutually_exclusive_group(required=True)
+    books.add_argument("--tables", help="folder holding book_texts.parquet")
+    books.add_argument("--files", help="text file or folder of text files, one per book")
     w.add_argument("--out", required=True)
     w.add_argument("--n", type=int, default=20)
 
     s = sub.add_parser("sample-extract", help="write a seeded sample of one period and a cleaned lookup")
     s.add_argument("--tables", required=True)
+    s.add_argument("--zones", help="zone lookup CSV with a header, instead of the one in the tables")
     s.add_argument("--out", required=True)
     s.add_argument("--start", default="2025-01-01 00:00:00")
     s.add_argument("--end", default="2025-02-01 00:00:00")
@@ -65,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "query":
         fn = getattr(catalog, args.name, None)
-        if fn is None or args.name.startswith("_"):
+        if not isfunction(fn) or fn.__module__ != catalog.__name__ or args.name.startswith("_"):
             print(f"unknown query: {args.name}", file=sys.stderr)
             return 2
         df = fn(spark, args.tables)
@@ -85,11 +89,12 @@ def main(argv: list[str] | None = None) -> int:
                                 top_n=args.top, force=args.force).show(200, truncate=False)
     elif args.command == "word-report":
         from ridelens.plans.word_report import run_word_report
-        run_word_report(spark, tables.read_books(spark, args.tables), args.out, n=args.n).show(truncate=False)
+        books = files.read_text_files(spark, args.files) if args.files else tables.read_books(spark, args.tables)
+        run_word_report(spark, books, args.out, n=args.n).show(truncate=False)
     elif args.command == "sample-extract":
         from ridelens.plans.extracts import sample_extract
-        sample = sample_extract(spark, tables.read_trips(spark, args.tables), tables.read_zones(spark, args.tables),
-                                args.out, args.start, args.end, n=args.n, seed=args.seed)
+        zones = files.read_csv(spark, args.zones) if args.zones else tables.read_zones(spark, args.tables)
+        sample = sample_extract(spark, tables.read_trips(spark, args.tables), zones, args.out, args.start, args.end, n=args.n, seed=args.seed)
         print(f"{sample.count()} rows written to {args.out}/trips")
     return 0
 

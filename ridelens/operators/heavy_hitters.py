@@ -1,58 +1,26 @@
-"""Frequent words with bounded count error (Misra-Gries summaries).
-
-Each partition keeps at most ``k`` counters over its tokens; when more words
-are seen, the (k+1)-th largest count is subtracted from every counter and
-non-positive ones are dropped. A summary undercounts a word by at most
-(tokens seen) / (k + 1), and summed summaries keep that bound over the whole
-corpus, so only ``k`` rows per partition are shuffled however large the
-vocabulary grows.
-"""
+"""Frequent words with bounded count error, from mergeable sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import text as T
 
-SUMMARY_SCHEMA = "word string, count long"
-
-
-def misra_gries_fold(k: int):
-    """A function folding word batches into one summary of at most ``k`` counters.
-
-    It is built as a closure so that executors receive it by value.
-    """
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            if batch.empty:
-                continue
-            counts = counts.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"word": counts.index.astype(str), "count": counts.values.astype("int64")})
-    return fold
-
-
-def word_summaries(words: DataFrame, k: int) -> DataFrame:
-    """Per-partition summaries of a one-column ``word`` table, summed per word."""
-    summaries = words.mapInPandas(misra_gries_fold(k), SUMMARY_SCHEMA)
-    return summaries.groupBy("word").agg(F.sum("count").alias("count"))
-
 
 def approx_top_words(docs: DataFrame, n: int = 20, relative_error: float = 0.0005,
                      stop_words=T.STOP_WORDS, min_length: int = 2) -> DataFrame:
-    """Up to ``n`` ranked words with counts within ``relative_error`` x tokens of exact.
+    """Up to ``n`` words with counts within ``relative_error`` x tokens of exact.
 
     Stop words and short words are removed before counting, so the error is
-    relative to the remaining tokens. Ordered by estimated count, then word.
+    relative to the remaining tokens. Each partition keeps a sketch of fixed size,
+    however large the vocabulary grows. Ordered by estimated count, then word.
     """
-    k = int(1.0 / relative_error)
+    # A sketch is off by at most 3.5 / (its slots) of all tokens, and three quarters of the slots hold words.
+    tracked = max(n, math.ceil(0.75 * 3.5 / relative_error))
     words = docs.select(F.explode(T.tokens("text")).alias("word"))
     kept = words.filter(T.is_ranked_word("word", stop_words, min_length))
-    return word_summaries(kept, k).orderBy(F.desc("count"), F.asc("word")).limit(n)
+    top = kept.agg(F.expr(f"approx_top_k(word, {n}, {tracked})").alias("top")).select(F.inline("top"))
+    return top.select(F.col("item").alias("word"), "count").orderBy(F.desc("count"), F.asc("word"))

@@ -11,6 +11,8 @@ one row per zone), never over trips.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -359,19 +361,21 @@ def refund_reversals(trips: DataFrame) -> DataFrame:
     they reverse.
 
     A trip is identified by vendor, pickup and dropoff times, zones and the
-    absolute amounts. One grouped count per trip gives its originals and its
-    reversals, of which min(originals, reversals) are matched, so no pairs are
-    formed and a repeated record cannot multiply the matches.
+    absolute amounts. Reversals are few, so they are counted first and only trips
+    that share a key with one are counted as well; a record with a negative or
+    missing total is no original. min(originals, reversals) of a trip are matched,
+    so no pairs are formed and a repeated record cannot multiply the matches.
     """
-    amounts = [F.abs(F.col(c)).alias(f"_abs_{c}") for c in AMOUNT_COLUMNS]
-    negated = F.coalesce(F.col("total_amount") < 0, F.lit(False)) & F.col("payment_type").isin(3, 4)
-    keyed = trips.select("VendorID", PICKUP, "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
-                         *amounts, negated.alias("_reversal"))
-    per_trip = (keyed.groupBy("VendorID", PICKUP, "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
-                              *[f"_abs_{c}" for c in AMOUNT_COLUMNS])
-                .agg(F.count_if(~F.col("_reversal")).alias("_orig"), F.count_if(F.col("_reversal")).alias("_rev")))
-    return (per_trip.filter(F.col("_rev") > 0)
-            .groupBy(pickup_month().alias("month"))
+    keys = ["VendorID", PICKUP, "tpep_dropoff_datetime", "PULocationID", "DOLocationID", *[f"_abs_{c}" for c in AMOUNT_COLUMNS]]
+    keyed = trips.withColumns({f"_abs_{c}": F.abs(F.col(c)) for c in AMOUNT_COLUMNS})
+    negated = (F.col("total_amount") < 0) & F.col("payment_type").isin(3, 4)
+    reversals = keyed.filter(negated).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rev"))
+    same = reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys])
+    originals = keyed.filter(F.col("total_amount") >= 0).select(*keys).alias("o").join(reversals.alias("r"), same, "left_semi")
+    per_trip = (originals.withColumns({"_orig": F.lit(1), "_rev": F.lit(0)})
+                .unionByName(reversals.withColumn("_orig", F.lit(0)))
+                .groupBy(*keys).agg(F.sum("_orig").alias("_orig"), F.sum("_rev").alias("_rev")))
+    return (per_trip.groupBy(pickup_month().alias("month"))
             .agg(F.sum("_rev").cast("bigint").alias("reversals"),
                  F.sum(F.least("_orig", "_rev")).cast("bigint").alias("matched"),
                  F.sum(F.col("_rev") * F.col("_abs_fare_amount")).alias("reversed_fare"))
@@ -385,7 +389,7 @@ def fare_per_mile_outliers(clean: DataFrame, k: float = 3.0, accuracy: int = 1_0
     Quartiles are approximate (``percentile_approx``, rank error at most
     1/``accuracy`` of the group). The bounds table has at most one row per zone
     and hour; it is written once to the shared folder and joins back to the
-    trips through a size-checked broadcast: two scans, no shuffle of trips.
+    trips, which are not shuffled for it: two scans.
     """
     from ridelens.sources.workspace import scratch_table
     per_mile = clean.withColumns({"pickup_hour": pickup_hour(),
@@ -397,8 +401,7 @@ def fare_per_mile_outliers(clean: DataFrame, k: float = 3.0, accuracy: int = 1_0
         F.col("PULocationID").alias("_zone"), F.col("pickup_hour").alias("_hour"),
         (F.col("_q")[0] - F.lit(k) * spread).alias("low_per_mile"),
         (F.col("_q")[1] + F.lit(k) * spread).alias("high_per_mile"))
-    # Written once, so the size check and the join read the small result
-    # instead of recomputing the quartiles.
+    # Written once, so that Spark knows how small the table is when it plans the join.
     bounds = scratch_table(clean.sparkSession, bounds, "fare_per_mile_bounds")
     joined = per_mile.join(bounds,
                            (F.col("PULocationID") == F.col("_zone")) & (F.col("pickup_hour") == F.col("_hour")))

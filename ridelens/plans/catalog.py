@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators import quality, sampling, text, trips
+from ridelens.operators import overlap, quality, sampling, text, trips
 from ridelens.sources import files, schema, tables
 from ridelens.sources.lookup import normalize_missing
 from ridelens.sources.workspace import job_dir
@@ -282,7 +282,6 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return top(_stripped(spark, folder), n=20)
 
 
-
 # Jobs -----------------------------------------------------------------------
 
 def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,6 +308,16 @@ def fare_prediction(spark: SparkSession, folder: str) -> DataFrame:
                            YEAR_START, "2025-11-01 00:00:00", YEAR_END)
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from ridelens.plans.demand import forecast_demand
+    return forecast_demand(spark, _clean(spark, folder), tables.read_zones(spark, folder), job_dir(spark, "demand_forecast", folder))
+
+
+def book_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    from ridelens.plans.book_index import write_index
+    return write_index(spark, text.tokenize(_stripped(spark, folder)), job_dir(spark, "book_search_index", folder))
+
+
 # Further analyses -----------------------------------------------------------
 
 def trip_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,3 +334,11 @@ def refund_reversals(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_per_mile_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return trips.fare_per_mile_outliers(_clean(spark, folder))
+
+
+def peak_trips_underway(spark: SparkSession, folder: str) -> DataFrame:
+    return overlap.peak_trips_underway(quality.deduplicate(_clean(spark, folder)))
+
+
+def shareable_trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return overlap.shareable_trips_by_hour(quality.deduplicate(_clean(spark, folder)), minutes=5)

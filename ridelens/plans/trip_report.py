@@ -24,14 +24,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from ridelens.functions.trips import PICKUP, pickup_month
 from ridelens.operators import quality
 from ridelens.operators.trip_cube import reports_from_cube, trip_cube
 from ridelens.sources import files
 from ridelens.sources.files import CSV_ROUND_TRIP_OPTIONS
-from ridelens.sources.workspace import scratch_table
+from ridelens.sources.workspace import files_version, kept_table, scratch_table
 
 # Options for formatting report rows as CSV lines the way the CSV writer does.
 CSV_LINE_OPTIONS = {k: v for k, v in CSV_ROUND_TRIP_OPTIONS.items() if k != "header"}
@@ -128,11 +127,14 @@ def _next_month_start(label: str) -> str:
 
 def completed_months(spark: SparkSession, out_dir: str) -> set[str]:
     """Months whose completion marker was written (one small read of all markers)."""
-    try:
-        marks = spark.read.text(f"{out_dir}/{COMPLETE_DIR}")
-    except AnalysisException:
-        return set()
-    return {r.value for r in marks.select("value").distinct().collect()}
+    marks = files.read_parquet_if_present(spark, f"{out_dir}/{COMPLETE_DIR}", f"complete boolean, {MONTH} string")
+    return {r[MONTH] for r in marks.filter("complete").distinct().collect()}
+
+
+def _mark(months: DataFrame, out_dir: str, complete: bool) -> None:
+    (months.select(F.lit(complete).alias("complete"), MONTH).coalesce(1)
+     .write.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .parquet(f"{out_dir}/{COMPLETE_DIR}"))
 
 
 def is_month_complete(spark: SparkSession, out_dir: str, month: str) -> bool:
@@ -154,7 +156,7 @@ def run_monthly_trip_report(spark: SparkSession, trips_path: str, zones_csv_path
     done = set() if force else completed_months(spark, out_dir)
     pending = [m for m in months if m not in done]
     if pending:
-        _write_months(spark, trips_path, zones_csv_path, out_dir, pending, top_n)
+        _write_months(spark, trips_path, zones_csv_path, out_dir, pending, top_n, force)
     return _monthly_rows(spark, out_dir, months)
 
 
@@ -171,7 +173,7 @@ def _csv_lines(report: DataFrame, name: str, months: DataFrame) -> DataFrame:
 
 
 def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out_dir: str,
-                  pending: list[str], top_n: int) -> None:
+                  pending: list[str], top_n: int, fresh: bool) -> None:
     start, end = _month_start(min(pending)), _next_month_start(max(pending))
     raw_all = files.read_parquet(spark, trips_path)
     ts = F.col(PICKUP)
@@ -180,18 +182,21 @@ def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out
            .filter(F.col(MONTH).isin(pending)))
     zones = files.read_csv(spark, zones_csv_path)
     # Small, bounded intermediate results are written once to the shared folder
-    # (see run_trip_report).
-    cube = scratch_table(spark, trip_cube(quality.clean(raw), by=[MONTH]), "monthly_trip_cube")
+    # (see run_trip_report); a run that was stopped after that reads them again.
+    keys = (files_version(spark, trips_path), trips_path, *pending)
+    cube = kept_table(spark, trip_cube(quality.clean(raw), by=[MONTH]), "monthly_trip_cube", *keys, fresh=fresh)
     month_df = spark.createDataFrame([(m,) for m in pending], f"{MONTH} string")
     # At most one totals row per month; months without trips get zero counts.
     per_month, _ = profile_totals(raw, [MONTH])
-    totals = scratch_table(spark, month_df.join(F.broadcast(per_month), MONTH, "left").na.fill(0),
-                           "monthly_trip_profile")
+    totals = kept_table(spark, month_df.join(F.broadcast(per_month), MONTH, "left").na.fill(0),
+                        "monthly_trip_profile", *keys, fresh=fresh)
     frames = report_frames(raw, cube, zones, top_n=top_n, by=[MONTH], totals=totals)
     lines = None
     for name in REPORTS:
         part = _csv_lines(frames[name], name, month_df)
         lines = part if lines is None else lines.unionByName(part)
+    # Until all their reports are replaced, the months count as unfinished.
+    _mark(month_df, out_dir, complete=False)
     # One job writes every report of every pending month: each (month, report)
     # lands in one task as one file, header first, and only the months
     # written are replaced. The job commits all of them together.
@@ -199,20 +204,15 @@ def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out
     (lines.repartition(files_out, MONTH, REPORT).sortWithinPartitions(MONTH, REPORT, "_pos").drop("_pos")
      .write.partitionBy(MONTH, REPORT).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .text(out_dir))
-    (month_df.select(F.col(MONTH).alias("value"), MONTH)
-     .write.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .text(f"{out_dir}/{COMPLETE_DIR}"))
+    _mark(month_df, out_dir, complete=True)
 
 
 def _monthly_rows(spark: SparkSession, out_dir: str, months: list[str]) -> DataFrame:
     """(month, report, rows) of every written report, 0 for an empty one."""
     grid = spark.createDataFrame([(m, r) for m in months for r in REPORTS], "month string, report string")
-    try:
-        back = (spark.read.options(header="true", multiLine="true", escape='"')
-                .csv(f"{out_dir}/{MONTH}=*/{REPORT}=*")
-                .select(F.col("_metadata.file_path").alias("path")))
-    except AnalysisException:
-        return grid.withColumn("rows", F.lit(0).cast("bigint"))
+    back = (spark.read.options(header="true", multiLine="true", escape='"')
+            .csv(f"{out_dir}/{MONTH}=*/{REPORT}=*")
+            .select(F.col("_metadata.file_path").alias("path")))
     found = (back.select(F.regexp_extract("path", rf"/{MONTH}=([^/]+)/", 1).alias("month"),
                          F.regexp_extract("path", rf"/{REPORT}=([^/]+)/", 1).alias("report"))
              .groupBy("month", "report").agg(F.count(F.lit(1)).alias("rows")))

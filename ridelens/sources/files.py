@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +24,16 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_parquet_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read Parquet files of a known schema; no rows if nothing was written to ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write all rows as Parquet, replacing any earlier output at ``path``."""
     writer = df.write.mode("overwrite")
@@ -57,10 +68,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 
 def read_text_files(spark: SparkSession, path: str, id_pattern: str = r"^(\d+)",
-                    id_col: str = "book_id") -> DataFrame:
+                    id_col: str = "book_id", name_col: str | None = None) -> DataFrame:
     """One row per file with its whole UTF-8 content, one leading U+FEFF removed.
 
-    ``id_pattern``'s first group, applied to the file name, gives the document id.
+    ``id_pattern``'s first group, applied to the file name, gives the document id;
+    a name without a number has a NULL id. ``name_col`` adds the file name.
     Files are read as bytes and decoded, so line breaks are kept exactly. Each
     file must fit in one row. Spark's file scan skips zero-byte files, so an
     empty file gives no row.
@@ -68,6 +80,7 @@ def read_text_files(spark: SparkSession, path: str, id_pattern: str = r"^(\d+)",
     raw = spark.read.format("binaryFile").load(path)
     name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
     return raw.select(
-        F.regexp_extract(name, id_pattern, 1).cast("bigint").alias(id_col),
+        F.regexp_extract(name, id_pattern, 1).try_cast("bigint").alias(id_col),
+        *([name.alias(name_col)] if name_col else []),
         drop_bom(F.decode(F.col("content"), "UTF-8")).alias("text"),
     )

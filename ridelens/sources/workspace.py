@@ -10,6 +10,9 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridelens.sources.files import read_parquet_if_present
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -41,3 +44,25 @@ def scratch_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame
     path = f"{shared_root(spark)}/ridelens/scratch/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def kept_table(spark: SparkSession, df: DataFrame, purpose: str, *keys: str, fresh: bool = False) -> DataFrame:
+    """A :func:`scratch_table` that a later run with equal ``keys`` reads again.
+
+    The keys must tell everything that the rows depend on. ``fresh`` computes the table anew.
+    """
+    note = job_dir(spark, f"kept/{purpose}", *keys)
+    known = None if fresh else read_parquet_if_present(spark, note, "path string").first()
+    if known:
+        return spark.read.parquet(known.path)
+    path = f"{shared_root(spark)}/ridelens/scratch/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(note)
+    return spark.read.parquet(path)
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A string that changes when files under ``path`` are added, removed or rewritten."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    one = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    return "-".join(map(str, found.agg(F.count(F.lit(1)), F.sum(one)).first()))

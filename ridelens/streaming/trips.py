@@ -1,10 +1,9 @@
 """Running trip reports over trip files arriving in a folder.
 
-Each function starts a Structured Streaming query over Parquet trip files and
-returns the query; a matching ``*_result`` function reads the current result.
-Aggregates use Spark's state store (checkpointed with the offsets) and write
-replayable change logs (see :mod:`ridelens.streaming.running`), so results
-after a restart equal one uninterrupted run.
+Each ``start_*`` function starts a Structured Streaming query over Parquet trip
+files and returns the query; a matching ``*_result`` function reads the current
+result. Results after a restart equal those of one uninterrupted run (see
+:mod:`ridelens.streaming.running`).
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from ridelens.functions.numeric import percent
 from ridelens.functions.trips import (
@@ -24,14 +23,23 @@ from ridelens.functions.trips import (
     wall_clock_as_utc,
 )
 from ridelens.operators import quality
+from ridelens.operators.sampling import period_filter
+from ridelens.sources.files import read_parquet_if_present
 from ridelens.sources.schema import TRIP_FILE_SCHEMA
 from ridelens.streaming.running import (
     BATCH_ID,
-    latest_by_key,
-    read_changes,
-    start_update_query,
+    Counts,
+    current_counts,
+    record_counts,
+    start_batches,
+    start_counting,
 )
 
+BY_HOUR = Counts("pickup_hour int", "trips bigint")
+BY_PAYMENT = Counts("payment string", "trips bigint")
+BY_ZONE_WINDOW = Counts("PULocationID int, window_start timestamp_ntz", "trips bigint")
+CLEANING = Counts("step_no int, step string", "rows bigint, null_rows bigint")
+
 
 def trip_file_stream(spark: SparkSession, source_dir: str, schema: StructType = TRIP_FILE_SCHEMA,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,35 +50,33 @@ def trip_file_stream(spark: SparkSession, source_dir: str, schema: StructType =
     return reader.parquet(source_dir)
 
 
+def _clean_trips_by(*keys: F.Column):
+    return lambda batch: batch.filter(all_rules_pass()).groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
+
+
 # Clean trips per pickup hour ------------------------------------------------
 
 def start_trips_by_hour(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    counts = (stream.filter(all_rules_pass())
-              .groupBy(pickup_hour().alias("pickup_hour"))
-              .agg(F.count(F.lit(1)).alias("trips")))
-    return start_update_query(counts, out_dir, checkpoint_dir, available_now=available_now)
+    count = _clean_trips_by(pickup_hour().alias("pickup_hour"))
+    return start_counting(stream, count, BY_HOUR, out_dir, checkpoint_dir, available_now)
 
 
 def trips_by_hour_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = read_changes(spark, out_dir, StructType.fromDDL("pickup_hour int, trips bigint"))
-    return latest_by_key(changes, ["pickup_hour"], ["trips"]).orderBy("pickup_hour")
+    return current_counts(spark, out_dir, BY_HOUR).orderBy("pickup_hour")
 
 
 # Payment mix ----------------------------------------------------------------
 
 def start_payment_distribution(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                                available_now: bool = True) -> StreamingQuery:
-    counts = (stream.filter(all_rules_pass())
-              .groupBy(payment_label().alias("payment"))
-              .agg(F.count(F.lit(1)).alias("trips")))
-    return start_update_query(counts, out_dir, checkpoint_dir, available_now=available_now)
+    count = _clean_trips_by(payment_label().alias("payment"))
+    return start_counting(stream, count, BY_PAYMENT, out_dir, checkpoint_dir, available_now)
 
 
 def payment_distribution_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current trips per label with each label's share (2 decimals), largest first."""
-    changes = read_changes(spark, out_dir, StructType.fromDDL("payment string, trips bigint"))
-    current = latest_by_key(changes, ["payment"], ["trips"])
+    current = current_counts(spark, out_dir, BY_PAYMENT)
     total = F.sum("trips").over(Window.partitionBy())
     return (current.select("payment", "trips", percent(F.col("trips"), total).alias("pct"))
             .orderBy(F.desc("trips"), "payment"))
@@ -79,31 +85,23 @@ def payment_distribution_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # Pickups per zone and event-time hour ---------------------------------------
 
 def start_zone_window_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                             period_start: str = "2025-01-01 00:00:00",
-                             period_end: str = "2026-01-01 00:00:00",
-                             lateness: str = "30 days", available_now: bool = True) -> StreamingQuery:
-    """Clean pickups per zone in one-hour windows of pickup time.
-
-    Records up to ``lateness`` behind the latest pickup seen are still counted;
-    state of windows older than that is released. Pickups outside the period
-    are left out before the watermark, so a stray future timestamp cannot
-    advance it.
+                             period_start: str = "2025-01-01 00:00:00", period_end: str = "2026-01-01 00:00:00",
+                             available_now: bool = True) -> StreamingQuery:
+    """Clean pickups in the period per zone and one-hour window of pickup time.
+
+    A record counts in its own window however late it arrives.
     """
-    t = F.col(PICKUP)
-    in_period = (t >= F.lit(period_start).cast("timestamp_ntz")) & (t < F.lit(period_end).cast("timestamp_ntz"))
-    events = (stream.filter(all_rules_pass() & in_period)
-              .select("PULocationID", wall_clock_as_utc(PICKUP).alias("event_time")))
-    counts = (events.withWatermark("event_time", lateness)
-              .groupBy("PULocationID", F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("trips"))
-              .select("PULocationID", utc_as_wall_clock(F.col("w.start")).alias("window_start"), "trips"))
-    return start_update_query(counts, out_dir, checkpoint_dir, available_now=available_now)
+    window = F.window(wall_clock_as_utc(PICKUP), "1 hour")
+    count = _clean_trips_by("PULocationID", window.alias("w"))
+
+    def count_batch(batch: DataFrame) -> DataFrame:
+        return count(period_filter(batch, period_start, period_end)).select(
+            "PULocationID", utc_as_wall_clock(F.col("w.start")).alias("window_start"), "trips")
+    return start_counting(stream, count_batch, BY_ZONE_WINDOW, out_dir, checkpoint_dir, available_now)
 
 
 def zone_window_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = read_changes(spark, out_dir,
-                           StructType.fromDDL("PULocationID int, window_start timestamp_ntz, trips bigint"))
-    return latest_by_key(changes, ["PULocationID", "window_start"], ["trips"])
+    return current_counts(spark, out_dir, BY_ZONE_WINDOW)
 
 
 # Continuous cleaning --------------------------------------------------------
@@ -119,7 +117,7 @@ def cleaning_batch_sink(out_dir: str):
              .write.mode("overwrite").parquet(f"{out_dir}/clean/{part}"))
             (tagged.filter(F.col("failed_rule").isNotNull())
              .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}"))
-            quality.cleaning_report(batch).write.mode("overwrite").parquet(f"{out_dir}/report/{part}")
+            record_counts(quality.cleaning_report(tagged), batch_id, f"{out_dir}/report", CLEANING)
         finally:
             tagged.unpersist()
     return sink
@@ -130,28 +128,24 @@ def start_cleaning(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     """Clean arriving trips continuously: clean rows go to ``out_dir/clean``, failed
     rows with their rule to ``out_dir/quarantine``, and each batch's report to
     ``out_dir/report``; every row lands exactly once even across restarts."""
-    writer = (stream.writeStream.foreachBatch(cleaning_batch_sink(out_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_batches(stream, cleaning_batch_sink(out_dir), checkpoint_dir, available_now)
 
 
 def cleaning_report_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The running cleaning report: per-batch reports summed step by step."""
-    schema = StructType.fromDDL("step_no int, step string, rows bigint, null_rows bigint")
-    batches = read_changes(spark, f"{out_dir}/report", schema).drop(BATCH_ID)
     # The report of no rows (six steps of zeros) keeps all steps present before the first batch.
     zeros = quality.cleaning_report(spark.createDataFrame([], TRIP_FILE_SCHEMA))
-    return (batches.unionByName(zeros).groupBy("step_no", "step")
-            .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("null_rows").cast("bigint").alias("null_rows"))
-            .orderBy("step_no"))
+    return CLEANING.add_up(current_counts(spark, f"{out_dir}/report", CLEANING).unionByName(zeros)).orderBy("step_no")
+
+
+def _rows(spark: SparkSession, path: str, more: str = "") -> DataFrame:
+    schema = StructType([*TRIP_FILE_SCHEMA, *StructType.fromDDL(f"{more}{BATCH_ID} bigint")])
+    return read_parquet_if_present(spark, path, schema).drop(BATCH_ID)
 
 
 def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_changes(spark, f"{out_dir}/clean", TRIP_FILE_SCHEMA).drop(BATCH_ID)
+    return _rows(spark, f"{out_dir}/clean")
 
 
 def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType(list(TRIP_FILE_SCHEMA.fields)).add("failed_rule", IntegerType()) \
-        .add("failed_on_null", BooleanType())
-    return read_changes(spark, f"{out_dir}/quarantine", schema).drop(BATCH_ID)
+    return _rows(spark, f"{out_dir}/quarantine", "failed_rule int, failed_on_null boolean, ")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from ridelens.functions import text as T
-from ridelens.streaming.running import latest_by_key, read_changes, start_update_query
+from ridelens.operators.text import word_count
+from ridelens.streaming.running import Counts, current_counts, start_counting
+
+BY_WORD = Counts("word string", "count bigint")
 
 
 def text_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -23,11 +25,8 @@ def start_word_count(files: DataFrame, out_dir: str, checkpoint_dir: str,
                      available_now: bool = True) -> StreamingQuery:
     """Count tokens of the stripped texts (mark removed) per word, stop words included."""
     stripped = files.select(T.strip_boilerplate(T.drop_bom("text")).alias("text"))
-    counts = (stripped.select(F.explode(T.tokens("text")).alias("word"))
-              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    return start_update_query(counts, out_dir, checkpoint_dir, available_now=available_now)
+    return start_counting(stripped, word_count, BY_WORD, out_dir, checkpoint_dir, available_now)
 
 
 def word_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = read_changes(spark, out_dir, StructType.fromDDL("word string, count bigint"))
-    return latest_by_key(changes, ["word"], ["count"])
+    return current_counts(spark, out_dir, BY_WORD)

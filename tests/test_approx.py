@@ -10,17 +10,20 @@ from ridelens.operators.quality import clean
 from ridelens.sources import tables
 
 
-def test_heavy_hitters_error_bound(spark):
+def test_frequent_words_keep_their_error_bound(spark):
     rng = random.Random(5)
-    # Made-up vocabulary with a long tail.
-    words = [f"w{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(60_000)]
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
-    k = 200
-    est = {r.word: r["count"] for r in heavy_hitters.word_summaries(df, k).collect()}
+    # Made-up vocabulary with a long tail, its words spelled in letters.
+    spell = str.maketrans("0123456789", "bcdfghjklm")
+    words = ["w" + str(min(int(rng.paretovariate(0.9)), 50_000)).translate(spell) for _ in range(60_000)]
+    texts = [(" ".join(words[k::100]),) for k in range(100)]
+    df = spark.createDataFrame(texts, "text string").repartition(6)
+    error = 0.005
+    got = heavy_hitters.approx_top_words(df, n=10, relative_error=error).collect()
     exact = Counter(words)
-    bound = len(words) / (k + 1)
-    for w, c in exact.items():
-        assert 0 <= c - est.get(w, 0) <= bound
+    for r in got:
+        assert abs(r["count"] - exact[r.word]) <= error * len(words)
+    tenth = exact.most_common(10)[-1][1]
+    assert {w for w, c in exact.items() if c > tenth + 2 * error * len(words)} <= {r.word for r in got}
 
 
 def test_approx_top_words_error_bounds(spark, sf001):

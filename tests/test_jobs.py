@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
+import pytest
+
 from ridelens.operators import quality, text, trips
-from ridelens.plans import extracts, fare_model, trip_report, word_report
-from ridelens.sources import files, tables
+from ridelens.plans import book_index, demand, extracts, fare_model, trip_report, word_report
+from ridelens.sources import files, tables, workspace
 
 
 def _tmp() -> str:
@@ -123,3 +126,61 @@ def test_monthly_files_hold_the_month_reports_in_order(spark, odd):
                            ("top_pickup_zones", trips.top_pickup_zones(march, tables.read_zones(spark, odd)))):
         back = files.read_csv(spark, f"{out}/month=2025-03/report={name}", schema=expected.schema).collect()
         assert [tuple(r) for r in back] == [tuple(r) for r in expected.collect()], name
+
+
+def test_stopped_forced_month_is_done_again(spark, sf0001, monkeypatch):
+    job = (spark, tables.table_path(sf0001, tables.TRIPS), _zones_csv(spark, sf0001), _tmp(), "2025-01", "2025-02")
+    before = sorted(map(tuple, trip_report.run_monthly_trip_report(*job).collect()))
+    mark = trip_report._mark
+
+    def stop_after(months, out_dir, complete):
+        mark(months, out_dir, complete)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(trip_report, "_mark", stop_after)
+    with pytest.raises(KeyboardInterrupt):
+        trip_report.run_monthly_trip_report(*job, force=True)
+    monkeypatch.undo()
+    assert trip_report.completed_months(spark, job[3]) == set()
+    assert sorted(map(tuple, trip_report.run_monthly_trip_report(*job).collect())) == before
+    assert trip_report.completed_months(spark, job[3]) == {"2025-01", "2025-02"}
+
+
+def test_kept_table_is_computed_once_per_key(spark):
+    key = _tmp()
+    kept = [workspace.kept_table(spark, spark.range(n), "kept-test", key, fresh=fresh).count()
+            for n, fresh in ((3, False), (4, False), (5, True), (6, False))]
+    assert kept == [3, 3, 5, 5]
+
+
+def test_flat_fare_stays_flat_at_an_absurd_distance(spark):
+    # Made-up trips: metered ones at 3 + 2.5 a mile, flat ones at 70 whatever the distance.
+    rows = [(3 + 2.5 * (k % 20), float(k % 20), 1) for k in range(400)] + [(70.0, 15.0 + k % 5, 2) for k in range(200)]
+    trips = spark.createDataFrame(rows, "fare_amount double, trip_distance double, RatecodeID bigint").selectExpr(
+        "*", "timestamp_ntz '2025-03-03 10:00:00' tpep_pickup_datetime", "timestamp_ntz '2025-03-03 10:20:00' tpep_dropoff_datetime",
+        "1 PULocationID", "2 DOLocationID", "1 passenger_count")
+    model = fare_model.fit_fare_model(fare_model.fare_features(trips), max_iter=2)
+    odd = trips.filter("RatecodeID = 2").limit(1).selectExpr("* except (trip_distance)", "250000D trip_distance")
+    assert abs(model.transform(fare_model.fare_features(odd)).first().prediction - 70) < 5
+
+
+def test_forecast_uses_only_the_past_and_covers_every_hour(spark, sf001):
+    clean, zones, start = quality.clean(tables.read_trips(spark, sf001)), tables.read_zones(spark, sf001), "2025-12-01 00:00:00"
+    rows = demand.forecast_demand(spark, clean, zones, _tmp()).collect()
+    assert len({(r.PULocationID, r.hour_start) for r in rows}) == len(rows) == zones.count() * 168
+    error = lambda c: sum((r[c] - r.trips) ** 2 for r in rows)
+    assert error("predicted") <= 0.85 ** 2 * error("last_week")
+    past = demand.forecast_demand(spark, clean.filter(f"tpep_pickup_datetime < '{start}'"), zones, _tmp()).collect()
+    assert {r[:2]: round(r.predicted, 9) for r in past} == {r[:2]: round(r.predicted, 9) for r in rows}
+    assert max(r.hour_start for r in rows) == datetime.datetime(2025, 12, 7, 23)
+
+
+def test_index_finds_phrases(spark):
+    docs = spark.createDataFrame([(1, "To be, or not to be"), (2, "be to be"), (3, "")], "book_id bigint, text string")
+    out = _tmp()
+    for _ in range(2):
+        index = book_index.write_index(spark, text.tokenize(docs), out)
+    find = lambda *words: {tuple(r) for r in book_index.find_phrase(index, words).collect()}
+    assert find("to", "be") == {(1, 0), (1, 4), (2, 1)}
+    assert find("be", "to", "be") == {(2, 0)} and find("or", "be") == set()
+    assert index.count() == 6
