@@ -8,7 +8,9 @@ Good-Turing estimates from the numbers of words and pairs seen 1 to 6 times.
 Texts stay in blocks. Blocks send their distinct words, then their distinct pairs,
 to buckets that add up the training counts; the counts come back as tables stored
 by block, from which each document is scored. Pairs are dealt out by their first
-word; a frequent first word is split over several buckets by the second.
+word. A frequent first word is split over buckets of their own by the second word;
+what such buckets find is added up per word and broadcast, for at most
+``MOST_SPLIT_WORDS`` words however large the corpus is.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ DISCOUNTED = 5
 BUCKET_TEXT = 8 << 20
 #: Training occurrences of a first word that one bucket takes.
 CONTEXT_SHARE = 1_000_000
+#: Only words that make up more than one in so many training tokens are split.
+MOST_SPLIT_WORDS = 1_000_000
 _SECOND_BYTES = 6
 
 _SENT = "block bigint, bucket int, words binary, sizes binary, seconds binary, totals binary, counts binary"
@@ -70,6 +74,10 @@ class Level:
         taken = (seen[..., :DISCOUNTED] * r * (1 - discounts(self.seen)[1:-1])).sum(axis=-1)
         return np.where(taken > 0, taken, 1.0), np.where(taken > 0, 0.0, 1.0)
 
+    def split(self, counts: np.ndarray) -> np.ndarray:
+        """Which words are too frequent for one bucket of pairs: fewer than ``MOST_SPLIT_WORDS`` can be."""
+        return counts > max(CONTEXT_SHARE, self.tokens // MOST_SPLIT_WORDS)
+
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         taken, extra = self.withheld(self.seen)
         return np.where(counts > 0, self.discounted(counts), taken) / (self.tokens + extra)
@@ -118,47 +126,47 @@ class _Block:
             counts[order[bounds[bucket]:bounds[bucket + 1]]] = np.frombuffer(found, np.uint32)
         return counts
 
-    def pairs(self, counts: np.ndarray) -> None:
-        """Distinct pairs in order of their bucket, and which first words each bucket is asked about."""
+    def pairs(self, counts: np.ndarray, words: Level) -> None:
+        """Distinct pairs in order of their bucket. Buckets from ``buckets`` on take split first words."""
         n = len(self.words)
         keys, self.pair_of = np.unique(self.before * n + self.tokens, return_inverse=True)
         self.pair_counts = np.bincount(self.pair_of[self.trained], minlength=len(keys)).astype(np.uint32)
         self.first, self.second = keys // n, keys % n
-        parts = 1 + counts // CONTEXT_SHARE
+        self.split = words.split(counts)
+        parts = np.where(self.split, 1 + counts // CONTEXT_SHARE, 1)
         part = (self.words[self.second] >> np.uint64(8)).astype(np.int64) % parts[self.first]
         home = (self.words >> np.uint64(20)).astype(np.int64) % self.buckets
-        bucket = (home[self.first] + part) % self.buckets
+        bucket = (home[self.first] + part) % self.buckets + self.buckets * self.split[self.first]
         self.order = np.lexsort((self.first, bucket))
-        self.pair_bounds = np.searchsorted(bucket[self.order], np.arange(self.buckets + 1))
-        # Every part of a first word is asked, whether or not this block has a pair for it.
-        word = np.repeat(np.arange(n), np.minimum(parts, self.buckets))
-        asked = (home[word] + np.arange(len(word)) - np.repeat(np.cumsum(np.minimum(parts, self.buckets)) - np.minimum(parts, self.buckets),
-                                                               np.minimum(parts, self.buckets))) % self.buckets
-        by_bucket = np.lexsort((word, asked))
-        self.asked = word[by_bucket]
-        self.asked_bounds = np.searchsorted(asked[by_bucket], np.arange(self.buckets + 1))
-
-    def send_pairs(self, counts: np.ndarray) -> Iterator[tuple]:
-        self.pairs(counts)
-        for bucket in range(self.buckets):
-            asked = self.asked[self.asked_bounds[bucket]:self.asked_bounds[bucket + 1]]
-            own = self.order[self.pair_bounds[bucket]:self.pair_bounds[bucket + 1]]
-            if len(asked):
-                sizes = np.bincount(np.searchsorted(asked, self.first[own]), minlength=len(asked))
-                seconds = self.words[self.second[own]].view(np.uint8).reshape(-1, 8)[:, :_SECOND_BYTES]
-                yield (bucket, self.words[asked].tobytes(), _small(sizes), seconds.tobytes(),
-                       _small(counts[self.second[own]]), _small(self.pair_counts[own]))
-
-    def scores(self, counts: np.ndarray, answers: dict[int, tuple], words: Level, pairs: Level) -> np.ndarray:
-        """log10 P of every token."""
-        self.pairs(counts)
+        self.pair_bounds = np.searchsorted(bucket[self.order], np.arange(2 * self.buckets + 1))
+
+    def pairs_in(self, bucket: int) -> np.ndarray:
+        return self.order[self.pair_bounds[bucket]:self.pair_bounds[bucket + 1]]
+
+    def send_pairs(self, counts: np.ndarray, words: Level) -> Iterator[tuple]:
+        self.pairs(counts, words)
+        for bucket in np.flatnonzero(np.diff(self.pair_bounds)).tolist():
+            own = self.pairs_in(bucket)
+            firsts, sizes = np.unique(self.first[own], return_counts=True)
+            seconds = self.words[self.second[own]].view(np.uint8).reshape(-1, 8)[:, :_SECOND_BYTES]
+            yield (bucket, self.words[firsts].tobytes(), _small(sizes), seconds.tobytes(),
+                   _small(counts[self.second[own]]), _small(self.pair_counts[own]))
+
+    def scores(self, counts: np.ndarray, answers: dict[int, tuple], words: Level, pairs: Level, contexts: tuple) -> np.ndarray:
+        """log10 P of every token; ``contexts`` tells what :func:`_split_contexts` found."""
+        self.pairs(counts, words)
         found = np.zeros(len(self.first), np.int64)
         seen, mass = np.zeros((len(self.words), DISCOUNTED + 1)), np.zeros(len(self.words))
         for bucket, (own, own_seen, own_mass) in answers.items():
-            found[self.order[self.pair_bounds[bucket]:self.pair_bounds[bucket + 1]]] = np.frombuffer(own, np.uint32)
-            asked = self.asked[self.asked_bounds[bucket]:self.asked_bounds[bucket + 1]]
-            seen[asked] += np.frombuffer(own_seen, np.uint32).reshape(-1, DISCOUNTED + 1)
-            mass[asked] += np.frombuffer(own_mass, np.float64)
+            asked = self.pairs_in(bucket)
+            found[asked] = np.frombuffer(own, np.uint32)
+            if bucket < self.buckets:
+                firsts = np.unique(self.first[asked])
+                seen[firsts] = np.frombuffer(own_seen, np.uint32).reshape(-1, DISCOUNTED + 1)
+                mass[firsts] = np.frombuffer(own_mass, np.float64)
+        names, split_seen, split_mass = contexts
+        at = np.searchsorted(names, self.words[self.split])
+        seen[self.split], mass[self.split] = split_seen[at], split_mass[at]
         single = words.word_probability(counts)
         taken, extra = pairs.withheld(seen)
         total = counts + extra
@@ -203,10 +211,11 @@ def _add_words(sent: pa.Table) -> pa.Table:
                     *((block, 0, bucket, c.tobytes(), None, None) for block, c in zip(sent.column("block").to_pylist(), back))])
 
 
-def _add_pairs(words: Level):
+def _add_pairs(words: Level, buckets: int):
     def add(sent: pa.Table) -> pa.Table:
         """One bucket of pairs: for every sender the pairs' training counts and, for each
-        first word, how many second words occurred once, twice, ... and their P(w) in all."""
+        first word, how many second words occurred once, twice, ... and their P(w) in all.
+        For split first words the latter are parts of sums, told once for the corpus."""
         firsts = _arrays(sent, "words", np.uint64)
         names, first_of = np.unique(np.concatenate(firsts), return_inverse=True)
         pair_first = np.repeat(first_of, _counts(sent, "sizes"))
@@ -224,8 +233,12 @@ def _add_pairs(words: Level):
         mass = np.bincount(first[known], single[known], len(names))
         bucket = sent.column("bucket")[0].as_py()
         back = np.split(total[inverse].astype(np.uint32), np.cumsum([len(s) for s in seconds])[:-1])
+        whole = (_CORPUS, 1, bucket, _seen(total).astype(np.int64).tobytes(), None, None)
+        if bucket >= buckets:
+            return _answer([whole, (_CORPUS, 2, bucket, names.tobytes(), seen.tobytes(), mass.tobytes()),
+                            *((block, 1, bucket, c.tobytes(), None, None) for block, c in zip(sent.column("block").to_pylist(), back))])
         asked = np.split(first_of, np.cumsum([len(f) for f in firsts])[:-1])
-        return _answer([(_CORPUS, 1, bucket, _seen(total).astype(np.int64).tobytes(), None, None),
+        return _answer([whole,
                         *((block, 1, bucket, c.tobytes(), seen[f].tobytes(), mass[f].tobytes())
                           for block, c, f in zip(sent.column("block").to_pylist(), back, asked))])
     return add
@@ -237,6 +250,26 @@ def _corpus_totals(answers: DataFrame, step: int) -> np.ndarray:
     return sum((np.frombuffer(r[0], np.int64) for r in rows), np.zeros(1, np.int64))
 
 
+def _split_contexts(answers: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split first words in order, with how many second words occurred once, twice, ...
+    after each and their P(w) in all. There are fewer than ``MOST_SPLIT_WORDS``."""
+    times = [f"seen_{r}" for r in range(1, DISCOUNTED + 2)]
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for names, seen, mass in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = np.frombuffer(seen, np.uint32).reshape(-1, DISCOUNTED + 1).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (np.frombuffer(names, np.int64), np.frombuffer(mass, np.float64), *counts.T))),
+                                                 names=["word", "mass", *times])
+
+    split = answers.filter((F.col("block") == _CORPUS) & (F.col("step") == 2)).select("counts", "seen", "mass")
+    split = split.mapInArrow(parts, f"word bigint, mass double, {', '.join(f'{t} bigint' for t in times)}")
+    rows = split.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("mass", *times))).toPandas()
+    names = rows["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(names)
+    return names[order], rows[times].to_numpy(float)[order], rows["mass"].to_numpy(float)[order]
+
+
 def score(docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores every document with a model of those for which ``training`` holds.
 
@@ -272,27 +305,24 @@ def score(docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col
         return message(block, opened(block, None)[0].send_words())
 
     def ask_pairs(block: pa.Table, answers: pa.Table) -> pa.Table:
-        if not block.num_rows:
-            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int32(), *(pa.binary(),) * 5)],
-                            names=[part.split()[0] for part in _SENT.split(", ")])
         tokens, steps = opened(block, answers)
-        return message(block, tokens.send_pairs(tokens.word_counts(steps[0])))
+        return message(block, tokens.send_pairs(tokens.word_counts(steps[0]), words))
+
+    def with_answers(answers: DataFrame):
+        return blocks.groupBy("block").cogroup(answers.filter(F.col("block") != _CORPUS).groupBy("block"))
 
     answers = stored_by_block(blocks.groupBy("block").applyInArrow(ask_words, _SENT)
                               .groupBy("bucket").applyInArrow(_add_words, _ANSWERS), table_buckets)
     *seen, train_tokens, types = _corpus_totals(answers, 0).tolist() if total or docs.limit(1).count() else [0] * (DISCOUNTED + 3)
     words = Level(np.array(seen, float), train_tokens, types)
-    paired = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(ask_pairs, _SENT)
-    answers = stored_by_block(paired.groupBy("bucket").applyInArrow(_add_pairs(words), _ANSWERS).unionByName(answers), table_buckets)
+    paired = with_answers(answers).applyInArrow(ask_pairs, _SENT)
+    answers = stored_by_block(paired.groupBy("bucket").applyInArrow(_add_pairs(words, buckets), _ANSWERS).unionByName(answers), table_buckets)
     pair_level = Level(np.resize(_corpus_totals(answers, 1).astype(float), DISCOUNTED + 1))
+    contexts = docs.sparkSession.sparkContext.broadcast(_split_contexts(answers))
     result = "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     names = ["id", *(part.split()[0] for part in result.split(", "))]
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        if not block.num_rows:
-            kinds = (pa.bool_(), *(pa.int64(),) * 3, *(pa.float64(),) * 2)
-            return pa.table([pa.array([], block.schema.field("ids").type.value_type.field("id").type),
-                             *(pa.array([], t) for t in kinds)], names=names)
         tokens, steps = opened(block, answers)
         counts = tokens.word_counts(steps[0])
         base = np.log10((counts + 0.5) / (words.tokens + 0.5 * (words.types + 1)))
@@ -300,7 +330,7 @@ def score(docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col
         return pa.table([tokens.ids, pa.array(~tokens.training), pa.array(tokens.lengths),
                          pa.array(per_doc((counts > 0).astype(np.int64)[tokens.tokens])),
                          pa.array(np.full(len(tokens.lengths), words.tokens)), pa.array(per_doc(base[tokens.tokens])),
-                         pa.array(per_doc(tokens.scores(counts, steps[1], words, pair_level)))], names=names)
+                         pa.array(per_doc(tokens.scores(counts, steps[1], words, pair_level, contexts.value)))], names=names)
 
-    done = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, f"id {id_type}, {result}")
+    done = with_answers(answers).applyInArrow(finish, f"id {id_type}, {result}")
     return done.withColumnRenamed("id", id_col)
