@@ -222,6 +222,19 @@ def test_licences(spark):
     assert {k: [x.name for x in r.licences] for k, r in found.items()} == {1: ["MIT"], 2: [], 3: [], 4: [], 5: ["ISC"]}
 
 
+def test_licences_are_told_from_close_relatives():
+    known = licences.Templates(licences.TEMPLATES, licences.MIN_LIKENESS)
+    notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+              "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    stated = {"This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0-only",
+              "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0-only",
+              notice: "GPL-3.0-or-later", "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+              "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA-4.0"}
+    assert {text: list(known.scan(text.encode())) for text in stated} == {text: [name] for text, name in stated.items()}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "AGPL-3.0-only", "LGPL-2.1-only"} <= {
+        name for name, text in licences.TEMPLATES if len(text) > 400 and name in known.scan(text.encode())}
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "text " * 50
     rows = [(5, "http://a/ä b", page), (2, None, page), (9, "http://c", None), (4, "u", "short"), (3, "u", "short"), (7, "d", "é" * 70000)]
