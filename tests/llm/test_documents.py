@@ -235,6 +235,16 @@ def test_licences_are_told_from_close_relatives():
         name for name, text in licences.TEMPLATES if len(text) > 400 and name in known.scan(text.encode())}
 
 
+def test_licences_within_longer_lines():
+    known = licences.Templates(licences.TEMPLATES, licences.MIN_LIKENESS)
+    find = lambda text: sorted(known.scan(text.encode()))
+    assert find("Copyright (c) 2020 Jane Doe. Released under the MIT License.") == ["MIT"]
+    assert find("a b c " * 300 + "it is licensed under the Apache License, Version 2.0, or released under the MIT License, " + "d e " * 300) \
+        == ["Apache-2.0", "MIT"]
+    assert find("This work is licensed under the sun and the moon, says the GNU General Public License primer") == []
+    assert all(set(known.scan(text.encode())) == {name} for name, text in licences.TEMPLATES)
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "text " * 50
     rows = [(5, "http://a/ä b", page), (2, None, page), (9, "http://c", None), (4, "u", "short"), (3, "u", "short"), (7, "d", "é" * 70000)]
