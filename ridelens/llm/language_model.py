@@ -123,7 +123,7 @@ class _Block:
         order, bounds = self.word_buckets()
         counts = np.zeros(len(self.words), np.int64)
         for bucket, (found, _, _) in answers.items():
-            counts[order[bounds[bucket]:bounds[bucket + 1]]] = np.frombuffer(found, np.uint32)
+            counts[order[bounds[bucket]:bounds[bucket + 1]]] = _unpacked(found)
         return counts
 
     def pairs(self, counts: np.ndarray, words: Level) -> None:
@@ -159,7 +159,7 @@ class _Block:
         seen, mass = np.zeros((len(self.words), DISCOUNTED + 1)), np.zeros(len(self.words))
         for bucket, (own, own_seen, own_mass) in answers.items():
             asked = self.pairs_in(bucket)
-            found[asked] = np.frombuffer(own, np.uint32)
+            found[asked] = _unpacked(own)
             if bucket < self.buckets:
                 firsts = np.unique(self.first[asked])
                 seen[firsts] = np.frombuffer(own_seen, np.uint32).reshape(-1, DISCOUNTED + 1)
@@ -176,13 +176,18 @@ class _Block:
 
 
 def _small(counts: np.ndarray) -> bytes:
-    """Counts, most of them small, as compressed bytes."""
-    return zstandard.compress(counts.astype(np.uint32).tobytes(), 1)
+    """64-bit counts, most of them small, as compressed bytes: all lowest bytes first, then the next, mostly zero."""
+    return zstandard.compress(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    """The counts that :func:`_small` packed."""
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 def _counts(table: pa.Table, column: str) -> np.ndarray:
     """What all rows of a column of compressed counts hold."""
-    return np.concatenate([np.frombuffer(zstandard.decompress(v), np.uint32) for v in table.column(column).to_pylist()])
+    return np.concatenate([_unpacked(v) for v in table.column(column).to_pylist()])
 
 
 def _arrays(table: pa.Table, column: str, dtype) -> list[np.ndarray]:
@@ -205,10 +210,10 @@ def _add_words(sent: pa.Table) -> pa.Table:
     _, inverse = np.unique(np.concatenate(words), return_inverse=True)
     total = np.bincount(inverse, _counts(sent, "counts")).astype(np.int64)
     bucket = sent.column("bucket")[0].as_py()
-    back = np.split(total[inverse].astype(np.uint32), np.cumsum([len(w) for w in words])[:-1])
+    back = np.split(total[inverse], np.cumsum([len(w) for w in words])[:-1])
     whole = np.concatenate((_seen(total), [total.sum(), (total > 0).sum()])).astype(np.int64)
     return _answer([(_CORPUS, 0, bucket, whole.tobytes(), None, None),
-                    *((block, 0, bucket, c.tobytes(), None, None) for block, c in zip(sent.column("block").to_pylist(), back))])
+                    *((block, 0, bucket, _small(c), None, None) for block, c in zip(sent.column("block").to_pylist(), back))])
 
 
 def _add_pairs(words: Level, buckets: int):
@@ -229,17 +234,17 @@ def _add_pairs(words: Level, buckets: int):
         seen = np.zeros((len(names), DISCOUNTED + 1), np.uint32)
         few = known & (total <= DISCOUNTED + 1)
         np.add.at(seen, (first[few], total[few] - 1), 1)
-        single = words.word_probability(_counts(sent, "totals")[index].astype(np.int64))
+        single = words.word_probability(_counts(sent, "totals")[index])
         mass = np.bincount(first[known], single[known], len(names))
         bucket = sent.column("bucket")[0].as_py()
-        back = np.split(total[inverse].astype(np.uint32), np.cumsum([len(s) for s in seconds])[:-1])
+        back = np.split(total[inverse], np.cumsum([len(s) for s in seconds])[:-1])
         whole = (_CORPUS, 1, bucket, _seen(total).astype(np.int64).tobytes(), None, None)
         if bucket >= buckets:
             return _answer([whole, (_CORPUS, 2, bucket, names.tobytes(), seen.tobytes(), mass.tobytes()),
-                            *((block, 1, bucket, c.tobytes(), None, None) for block, c in zip(sent.column("block").to_pylist(), back))])
+                            *((block, 1, bucket, _small(c), None, None) for block, c in zip(sent.column("block").to_pylist(), back))])
         asked = np.split(first_of, np.cumsum([len(f) for f in firsts])[:-1])
         return _answer([whole,
-                        *((block, 1, bucket, c.tobytes(), seen[f].tobytes(), mass[f].tobytes())
+                        *((block, 1, bucket, _small(c), seen[f].tobytes(), mass[f].tobytes())
                           for block, c, f in zip(sent.column("block").to_pylist(), back, asked))])
     return add
 

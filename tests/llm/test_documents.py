@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -156,6 +157,32 @@ def test_language_model_sums_to_one_and_adds_up(docs, many_blocks):
         assert row.score == pytest.approx(sum(math.log10(probability(u, w)) for u, w in zip([b"", *own[:-1]], own)))
 
 
+def test_language_model_adds_up_counts_beyond_32_bits(monkeypatch):
+    monkeypatch.setattr(language_model, "CONTEXT_SHARE", 1 << 50)
+    row = pa.RecordBatch.from_pylist([{"id": {"id": 1, "training": True}, "text": "a b a c a b"}])
+    own = language_model._Block(pa.Table.from_batches(blocks.pack([row])), 1)
+
+    def scores(times):
+        """The text's scores in a corpus of two blocks that each hold it so many times."""
+        def added(sent, add):
+            (bucket, *columns, counts), = sent
+            many = language_model._counts(pa.table({"counts": [counts]}), "counts").astype(np.int64) * times
+            names = ("words", "sizes", "seconds", "totals")
+            sent = pa.table({"block": [1, 2], "bucket": [bucket] * 2, **{n: pa.array([c] * 2, pa.binary()) for n, c in zip(names, columns)},
+                             "counts": [language_model._small(many)] * 2})
+            answers = add(sent).to_pylist()
+            whole = np.frombuffer(answers[0]["counts"], np.int64).astype(float)
+            return whole, {bucket: tuple(answers[1][c] for c in ("counts", "seen", "mass"))}
+
+        (*seen, total, types), found = added(own.send_words(), language_model._add_words)
+        words, counts = language_model.Level(np.array(seen), int(total), int(types)), own.word_counts(found)
+        seen, found = added(own.send_pairs(counts, words), language_model._add_pairs(words, 1))
+        none = np.zeros(0, np.uint64), np.zeros((0, language_model.DISCOUNTED + 1)), np.zeros(0)
+        return own.scores(counts, found, words, language_model.Level(seen), none)
+
+    assert scores(3_000_000_000) == pytest.approx(scores(3_000_000), abs=1e-5)
+
+
 def test_contamination_finds_windows_and_short_items(spark, docs):
     items = [(1, PASSAGE), (2, "Zwei"), (3, None), (None, "a b c d e a b c d e a b"), (2, "never there")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
