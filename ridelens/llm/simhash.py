@@ -144,10 +144,17 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: in
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that of the smallest id.
+    """``docs`` with exactly one row of each group of near duplicates, that of the smallest id.
 
-    Rows that repeat the kept id are all kept, as are documents without an id.
+    Rows are told apart by keys of their own, so ids may repeat or be NULL: of rows
+    that repeat the smallest id one is kept, and one without an id only if no row of
+    its group has one.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance, id_col=id_col, text_col=text_col)
-    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    # Written once, so that every later step sees the same keys.
+    rows = scratch_table(docs.sparkSession, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                         "numbered-documents")
+    key = F.struct(F.col("doc")[id_col].isNull().alias("unnamed"), F.col("doc")[id_col].alias("id"), "row")
+    groups = near_duplicates(rows.select(key.alias("key"), F.col("doc")[text_col].alias("text")), shingle_words=shingle_words,
+                             max_distance=max_distance, id_col="key", text_col="text")
+    dropped = groups.filter("key.row != component_id.row").select("key.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

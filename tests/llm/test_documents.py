@@ -82,6 +82,13 @@ def test_simhash_groups_equal_all_pairs(docs):
     assert kept == set(root.values())
 
 
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    copied, other, third = (" ".join(f"{w}{k}" for k in range(50)) for w in ("copied", "other", "third"))
+    rows = [(1, copied), (1, copied), (2, copied), (None, copied), (2, other), (None, third), (None, third)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, copied), (2, other), (None, third)])
+
+
 def test_star_links_connect_exactly_the_near_fingerprints(spark):
     import random
     rng = random.Random(3)
