@@ -128,6 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, max_labels: int = 20_000, id_col:
     """Learns rules from at most ``max_labels`` labelled documents, chosen by a hash of their id.
 
     Labels are 1 for good and 0 for bad; rows with a NULL id or label are ignored.
+    Of documents that share a labelled id, one is learned from: that of the lowest statistics.
     Without both good and bad documents there are no rules.
     """
     chosen = (labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
@@ -135,8 +136,9 @@ def fit(docs: DataFrame, labels: DataFrame, *, max_labels: int = 20_000, id_col:
               .orderBy(F.xxhash64("labelled"), "labelled", "label").limit(max_labels))
     texts = docs.select(id_col, text_col).join(F.broadcast(chosen), F.col(id_col) == F.col("labelled"))
     texts = texts.select(F.struct("labelled", "label").alias("key"), F.col(text_col).alias("text"))
-    rows = with_statistics(texts, id_col="key", text_col="text").select(
-        "key.label", "key.labelled", *[F.expr(sql).alias(name) for name, sql in FEATURES.items()]).toPandas()
+    features = F.struct(*[F.expr(sql).alias(name) for name, sql in FEATURES.items()])
+    rows = (with_statistics(texts, id_col="key", text_col="text").groupBy("key").agg(F.min(features).alias("features"))
+            .select("key.label", "key.labelled", "features.*").toPandas())
     rows = rows.sort_values(["labelled", "label"], kind="stable")
     bad = (rows["label"] == 0).to_numpy()
     return learn_rules({f: rows[f].to_numpy(float) for f in FEATURES}, bad) if bad.any() and not bad.all() else []

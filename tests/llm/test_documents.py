@@ -242,6 +242,14 @@ def test_quality_rules_separate_held_out_rows(spark):
     assert by_id(quality.judge(rows, labels.limit(0)))[399].kept
 
 
+def test_quality_rules_learn_from_one_document_per_labelled_id(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(quality, "learn_rules", lambda values, bad: learned.append(bad.tolist()) or [])
+    rows = spark.createDataFrame([(1, f"text {'again ' * k}") for k in range(20)] + [(2, "other text")], "doc_id bigint, text string")
+    quality.fit(rows, spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int"))
+    assert learned == [[False, True]]
+
+
 def test_text_statistics(docs):
     row = by_id(quality.with_statistics(docs))
     assert tuple(row[0])[1:] == (0,) * 7 and tuple(row[2])[1:] == (0,) * 7
