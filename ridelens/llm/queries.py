@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import decontamination, language_model, licences, mixing, personal_data, quality, repeats, simhash, tokens, warc
+from ridelens.llm import decontamination, language_model, licences, mixing, packing, personal_data, quality, repeats, simhash, tokens, warc
 from ridelens.sources.tables import read_table
 from ridelens.sources.workspace import job_dir
 
@@ -89,3 +89,11 @@ def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     found = licences.find_licences(read_table(spark, folder, DOCUMENTS))
     return found.select("doc_id", F.size("licences").cast("long").alias("n_licences"),
                         F.concat_ws(",", "licences.name").alias("licences"), F.array_max("licences.likeness").alias("likeness"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 4,096 tokens, in as few sequences as best fit needs."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read_table(spark, folder, DOCUMENTS), vocabulary, capacity=4096, end_id=1)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.place(pieces, capacity=4096)
