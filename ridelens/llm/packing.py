@@ -11,25 +11,28 @@ placements, and every piece looks up its own by its number among those of its le
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridelens.llm.batches import slices, utf8
+from ridelens.llm.batches import slices
 from ridelens.sources.workspace import scratch_table
 
-#: Strings between white space whose ids a Python worker remembers.
-REMEMBERED = 500_000
-#: Texts are encoded in parts of about this many bytes.
-PART_BYTES = 1 << 20
+#: Strings between white space whose ids a Python worker remembers; at most two such stores exist.
+REMEMBERED = 400_000
+#: Code points encoded at a time.
+PART_LENGTH = 1 << 21
 #: Rows numbered together, as a power of two.
 _BLOCK_BITS = 17
 #: Bits that hold a piece's number among those of its length.
@@ -141,40 +144,76 @@ def place(pieces: DataFrame, capacity: int = 4096, *, length_col: str = "length"
 class Encoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    Where white space only separates words, strings between white space are encoded
-    one by one and remembered; otherwise texts are encoded whole.
+    Where white space only separates words, each distinct string between white space
+    is encoded once and remembered; otherwise texts are encoded whole.
     """
 
     def __init__(self, source: str) -> None:
+        # Spark runs as many workers as there are cores, so that further threads only cost time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        a, b, both = self._encode([b"One,", b"two", b" One,\n two "])
+        #: Ids by string, and those known before the last change of generations.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        word, *marks = self._encode(["One", *".,;:!?"])
+        self.marks = {m: ids for m, ids in zip(".,;:!?", marks) if self._encode(["One" + m]) == [word + ids]}
+        a, b, both = self._encode(["One,", "two", " One,\n two "])
         self.apart = a + b == both
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.apart:
+            return self._encode(texts)
+        found: list[list[bytes]] = [[] for _ in texts]
+        owners, parts, held = [], [], 0
+        for i, text in enumerate(texts):
+            for part in _parts(text):
+                owners.append(i)
+                parts.append(part)
+                held += len(part)
+                if held >= PART_LENGTH:
+                    self._encode_words(owners, parts, found)
+                    owners, parts, held = [], [], 0
+        self._encode_words(owners, parts, found)
+        return [b"".join(own) for own in found]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return [b"".join(map(self._part, _parts(t))) for t in texts] if self.apart else self._encode(texts)
-
-    def _part(self, text: bytes) -> bytes:
-        known, words = self.known, text.split()
-        new = list(set(words).difference(known))
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        known.update(zip(new, self._encode(new)))
-        return b"".join(map(known.__getitem__, words))
-
-
-def _parts(text: bytes) -> Iterator[bytes]:
-    """A text cut at white space into parts of about ``PART_BYTES``."""
+    def _encode_words(self, owners: list[int], parts: list[str], found: list[list[bytes]]) -> None:
+        """Adds the ids of each part to those found for its owner."""
+        lists = pc.ascii_split_whitespace(pa.array(parts, pa.string()))
+        words = lists.flatten().dictionary_encode()
+        names, which = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = [name for name in names if name not in known]
+        known.update((name, older[name]) for name in new if name in older)
+        new = [name for name in new if name not in older]
+        # A mark behind an ASCII letter is a token of its own, so the word before it is encoded apart.
+        marked = [name for name in new if len(name) > 1 and name[-1] in self.marks and name[-2] in ascii_letters]
+        plain = [*{name[:-1] for name in marked}.union(new).difference(known, marked)]
+        known.update(zip(plain, self._encode(plain)))
+        known.update((name, known[name[:-1]] + self.marks[name[-1]]) for name in marked)
+        ids = [known[name] for name in names]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        ends = np.concatenate(([0], np.cumsum(size[which])))
+        # Each token's place among the ids of distinct words.
+        place = np.repeat((np.cumsum(size) - size)[which] - ends[:-1], size[which]) + np.arange(ends[-1])
+        data = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
+        cuts = (4 * ends[lists.offsets.to_numpy()]).tolist()
+        for owner, start, end in zip(owners, cuts, cuts[1:]):
+            found[owner].append(data[start:end])
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A text cut at white space into parts of about ``PART_LENGTH``."""
     start = 0
     while start < len(text):
-        space = re.compile(rb"\s").search(text, start + PART_BYTES)
+        space = re.compile(r"[ \t-\r]").search(text, start + PART_LENGTH)
         end = space.start() if space else len(text)
         yield text[start:end]
         start = end
@@ -200,8 +239,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 4096,
         own = shared.value
         if "encoder" not in own:
             own["encoder"] = Encoder(own["source"])
-        for batch in slices(batches):
-            made = [(i, n, ids[k:k + most]) for i, text in enumerate(own["encoder"].encode(utf8(batch.column(1))))
+        for batch in slices(batches, 1024):
+            texts = batch.column(1).fill_null("").to_pylist()
+            made = [(i, n, ids[k:k + most]) for i, text in enumerate(own["encoder"].encode(texts))
                     for ids in (text + end,) for n, k in enumerate(range(0, len(ids), most))]
             owner, piece, ids = zip(*made)
             piece = np.array(piece, np.int32)

@@ -77,9 +77,9 @@ def test_pieces_give_every_text_back(spark):
 def test_a_text_encoded_in_parts(monkeypatch):
     with open(VOCABULARY, encoding="utf-8") as f:
         encoder = packing.Encoder(f.read())
-    text = "The quick brown fox, jumping over it; über 12 fences.\n".encode() * 20
+    text = "The quick brown fox, jumping over it; über 12 fences.\n" * 20
     whole = encoder.encode([text])
-    monkeypatch.setattr(packing, "PART_BYTES", 50)
+    monkeypatch.setattr(packing, "PART_LENGTH", 50)
     monkeypatch.setattr(packing, "REMEMBERED", 5)
     assert encoder.encode([text]) == whole == encoder._encode([text])
 
