@@ -16,7 +16,7 @@ import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
-from string import ascii_letters
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,10 +29,10 @@ from tokenizers import Tokenizer
 from ridelens.llm.batches import slices
 from ridelens.sources.workspace import scratch_table
 
-#: Strings between white space whose ids a Python worker remembers; at most two such stores exist.
-REMEMBERED = 400_000
-#: Code points encoded at a time.
-PART_LENGTH = 1 << 21
+#: Strings between white space whose ids a Python worker remembers.
+REMEMBERED = 600_000
+#: Text encoded at a time.
+PART_BYTES = 1 << 23
 #: Rows numbered together, as a power of two.
 _BLOCK_BITS = 17
 #: Bits that hold a piece's number among those of its length.
@@ -154,66 +154,57 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        #: Ids by string, and those known before the last change of generations.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        word, *marks = self._encode(["One", *".,;:!?"])
-        self.marks = {m: ids for m, ids in zip(".,;:!?", marks) if self._encode(["One" + m]) == [word + ids]}
-        a, b, both = self._encode(["One,", "two", " One,\n two "])
-        self.apart = a + b == both
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        one, marks, two, both = self._encode(["One", ".,", "two", " One.,\n two "])
+        self.apart = one + marks + two == both
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Each remembered string's number; its ids lie in ``ids`` from ``ends[number]`` to ``ends[number + 1]``.
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         if not self.apart:
-            return self._encode(texts)
-        found: list[list[bytes]] = [[] for _ in texts]
-        owners, parts, held = [], [], 0
-        for i, text in enumerate(texts):
-            for part in _parts(text):
-                owners.append(i)
-                parts.append(part)
-                held += len(part)
-                if held >= PART_LENGTH:
-                    self._encode_words(owners, parts, found)
-                    owners, parts, held = [], [], 0
-        self._encode_words(owners, parts, found)
-        return [b"".join(own) for own in found]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
-
-    def _encode_words(self, owners: list[int], parts: list[str], found: list[list[bytes]]) -> None:
-        """Adds the ids of each part to those found for its owner."""
-        lists = pc.ascii_split_whitespace(pa.array(parts, pa.string()))
+            return [np.array(ids, "<u4").tobytes() for ids in self._encode(texts.to_pylist())]
+        found, start = [], 0
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        while start < len(texts):
+            end = max(start + 1, int(np.searchsorted(ends, ends[start] + PART_BYTES)))
+            if end == start + 1 and pc.binary_length(texts[start]).as_py() > PART_BYTES:
+                found.append(b"".join(self._encode_words(pa.array([part], pa.string()))[0] for part in _parts(texts[start].as_py())))
+            else:
+                found += self._encode_words(texts[start:end])
+            start = end
+        return found
+
+    def _encode_words(self, texts: pa.StringArray) -> list[bytes]:
+        # A mark behind an ASCII letter begins a token, so that a word is the same with and without it.
+        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z])([.,;:!?])", r"\1 \2"))
         words = lists.flatten().dictionary_encode()
         names, which = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
         if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        new = [name for name in names if name not in known]
-        known.update((name, older[name]) for name in new if name in older)
-        new = [name for name in new if name not in older]
-        # A mark behind an ASCII letter is a token of its own, so the word before it is encoded apart.
-        marked = [name for name in new if len(name) > 1 and name[-1] in self.marks and name[-2] in ascii_letters]
-        plain = [*{name[:-1] for name in marked}.union(new).difference(known, marked)]
-        known.update(zip(plain, self._encode(plain)))
-        known.update((name, known[name[:-1]] + self.marks[name[-1]]) for name in marked)
-        ids = [known[name] for name in names]
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        ends = np.concatenate(([0], np.cumsum(size[which])))
-        # Each token's place among the ids of distinct words.
-        place = np.repeat((np.cumsum(size) - size)[which] - ends[:-1], size[which]) + np.arange(ends[-1])
-        data = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
-        cuts = (4 * ends[lists.offsets.to_numpy()]).tolist()
-        for owner, start, end in zip(owners, cuts, cuts[1:]):
-            found[owner].append(data[start:end])
+            self._forget()
+        new = [name for name in names if name not in self.known]
+        ids = self._encode(new)
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))))
+        number = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[which]
+        size = self.ends[number + 1] - self.ends[number]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        data = self.ids[np.repeat(self.ends[number] - ends[:-1], size) + np.arange(ends[-1])].astype("<u4").tobytes()
+        cuts = (4 * ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]).tolist()
+        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
 def _parts(text: str) -> Iterator[str]:
-    """A text cut at white space into parts of about ``PART_LENGTH``."""
+    """A text cut at white space into parts of about ``PART_BYTES``."""
     start = 0
     while start < len(text):
-        space = re.compile(r"[ \t-\r]").search(text, start + PART_LENGTH)
+        space = re.compile(r"[ \t-\r]").search(text, start + PART_BYTES)
         end = space.start() if space else len(text)
         yield text[start:end]
         start = end
@@ -239,9 +230,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 4096,
         own = shared.value
         if "encoder" not in own:
             own["encoder"] = Encoder(own["source"])
-        for batch in slices(batches, 1024):
-            texts = batch.column(1).fill_null("").to_pylist()
-            made = [(i, n, ids[k:k + most]) for i, text in enumerate(own["encoder"].encode(texts))
+        for batch in slices(batches, 4096):
+            made = [(i, n, ids[k:k + most]) for i, text in enumerate(own["encoder"].encode(batch.column(1).fill_null("")))
                     for ids in (text + end,) for n, k in enumerate(range(0, len(ids), most))]
             owner, piece, ids = zip(*made)
             piece = np.array(piece, np.int32)

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -57,7 +58,7 @@ def check_sequences(rows, capacity):
 
 def test_pieces_give_every_text_back(spark):
     texts = [None, "", "  \n ", "one", "One, two.", "naïve Übung 東京 don't", "x<|endoftext|>y <|startoftext|>", "a\x1cb c d", "H̱ ẖ İ",
-             "word " * 5000, "word " * 5000, "unbroken" * 3000, "ΑΣ ΟΔΟΣ", "\x01 \x01\x01"]
+             "word " * 5000, "word " * 5000, "unbroken" * 3000, "Wait... what?! e.g. U.S.A., a.,b é, 3.5;x 's. don't.", "ΑΣ ΟΔΟΣ", "\x01 \x01\x01"]
     docs = spark.createDataFrame([(i % 12 or None, t, i) for i, t in enumerate(texts)], "doc_id int, text string, length int")
     pieces = packing.token_pieces(docs.select(F.col("length").alias("doc_id"), "text"), VOCABULARY, capacity=100, end_id=1)
     placed = packing.place(pieces, capacity=100).collect()
@@ -78,10 +79,12 @@ def test_a_text_encoded_in_parts(monkeypatch):
     with open(VOCABULARY, encoding="utf-8") as f:
         encoder = packing.Encoder(f.read())
     text = "The quick brown fox, jumping over it; über 12 fences.\n" * 20
-    whole = encoder.encode([text])
-    monkeypatch.setattr(packing, "PART_LENGTH", 50)
+    texts = pa.array(["", text, "x.y!?", text[:70], "", text])
+    expected = [np.array(ids, "<u4").tobytes() for ids in encoder._encode(texts.to_pylist())]
+    assert encoder.apart and encoder.encode(texts) == expected
+    monkeypatch.setattr(packing, "PART_BYTES", 100)
     monkeypatch.setattr(packing, "REMEMBERED", 5)
-    assert encoder.encode([text]) == whole == encoder._encode([text])
+    assert encoder.encode(texts) == expected and encoder.encode(texts[2:]) == expected[2:]
 
 
 def test_rows_that_fit_nowhere_and_clashing_names(spark):
