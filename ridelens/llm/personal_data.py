@@ -9,14 +9,19 @@ ones need a word near them that tells what they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_SCORE = 0.5
-#: Characters before and after a span in which context words count.
+#: Characters before and after a span in which context words count, up to the next match of its pattern.
 NEAR = 40
+#: Values that running totals take at a time.
+GROUP = 64
+#: Characters of the parts that masked texts are put together from.
+PART = 1024
 CONTEXT_GAIN = 0.3
 
 
@@ -59,23 +64,39 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` for a value that is computed once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _running(values: str, step: Callable[[str, str], str]) -> str:
+    """SQL for what ``step`` makes of 0 and the values before each one, and of all at the end.
+
+    Built in two levels, within groups of values and over the groups, so that the work
+    for an array that grows by one value at a time stays small for any length.
+    """
+    grown = lambda array, first: f"aggregate({array}, array({first}), (s, v) -> concat(s, array({step('element_at(s, -1)', 'v')})))"
+    groups = f"transform(sequence(0, size(all) div {GROUP}), g -> slice(all, {GROUP} * g + 1, {GROUP}))"
+    starts = grown(f"transform(groups, g -> aggregate(g, 0, (s, v) -> {step('s', 'v')}))", "0")
+    within = f"zip_with(groups, slice(starts, 1, size(groups)), (g, first) -> slice({grown('g', 'first')}, 1, size(g)))"
+    return _let("all", values, _let("groups", groups, _let("starts", starts, f"concat(flatten({within}), array(element_at(starts, -1)))")))
+
+
 def _spans(kind: Kind) -> Column:
     """The kind's confirmed spans in ``text``, given its matches in ``found_<name>``.
 
     Matches and the pieces between them alternate, so their lengths give the places.
     """
-    placed = f"""aggregate(
-        zip_with(found_{kind.name}, slice(split(text, r'{kind.pattern}', -1), 1, size(found_{kind.name})), (v, gap) -> struct(v, gap)),
-        named_struct('at', 0, 'out', cast(array() as array<struct<start:int, end:int, v:string>>)),
-        (a, m) -> named_struct('at', a.at + length(m.gap) + length(m.v), 'out', concat(a.out, array(named_struct(
-            'start', a.at + length(m.gap), 'end', a.at + length(m.gap) + length(m.v), 'v', m.v)))),
-        a -> a.out)"""
-    valid = kind.valid.replace("(v,", "(s.v,").replace("v rlike", "s.v rlike")
-    near = f"substring(text, greatest(1, s.start + 1 - {NEAR}), s.end - s.start + 2 * {NEAR})"
-    score = f"{kind.score}D + if(lower({near}) rlike '{kind.context}', {CONTEXT_GAIN}D, 0D)"
-    return F.expr(f"""if(size(found_{kind.name}) = 0, cast(array() as array<struct<kind:string, start:int, end:int, score:double>>),
-        filter(transform(filter({placed}, s -> {valid}), s -> struct('{kind.name}' as kind, s.start as start, s.end as end, {score} as score)),
-               s -> s.score >= {MIN_SCORE}D))""")
+    found = f"found_{kind.name}"
+    lengths = f"transform({found}, (v, i) -> length(gaps[i]) + length(v))"
+    near = f"lower(concat(right(m.before, {NEAR}), ' ', left(m.after, {NEAR})))"
+    valid = kind.valid.replace("(v,", "(m.v,").replace("v rlike", "m.v rlike")
+    score = f"{kind.score}D + if({near} rlike '{kind.context}', {CONTEXT_GAIN}D, 0D)"
+    placed = f"""transform({found}, (v, i) -> struct(v, gaps[i] as before, gaps[i + 1] as after, ends[i] + length(gaps[i]) as start))"""
+    spans = f"""filter(transform(filter({placed}, m -> {valid}), m -> struct('{kind.name}' as kind, m.start as start,
+        m.start + length(m.v) as end, {score} as score)), s -> s.score >= {MIN_SCORE}D)"""
+    placing = _let("gaps", f"split(text, r'{kind.pattern}', -1)", _let("ends", _running(lengths, "{} + {}".format), spans))
+    return F.expr(f"if(size({found}) = 0, cast(array() as array<struct<kind:string, start:int, end:int, score:double>>), {placing})")
 
 
 def with_personal_data(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
@@ -99,10 +120,14 @@ def mask(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     Overlapping spans are replaced together, under the kind of the first. Texts
     without personal data, NULL included, are unchanged.
     """
-    masked = F.expr("""if(size(spans) = 0, doc.{0}, aggregate(array_sort(spans, (a, b) -> coalesce(nullif(a.start - b.start, 0), b.end - a.end)),
-        named_struct('at', 0, 'out', ''),
-        (a, s) -> named_struct('at', greatest(a.at, s.end), 'out', if(s.start < a.at, a.out,
-            concat(a.out, substring(text, a.at + 1, s.start - a.at), '<', upper(s.kind), '>'))),
-        a -> concat(a.out, substring(text, a.at + 1))))""".format(f"`{text_col}`"))
+    # Texts are cut from short parts, because finding a place in a text takes time for all that is before it.
+    cut = lambda start, end: f"""substring(array_join(slice(parts, {start} div {PART} + 1, {end} div {PART} - {start} div {PART} + 1), ''),
+        {start} % {PART} + 1, {end} - {start})"""
+    pieces = f"""transform(sorted, (s, i) -> if(s.start < ends[i], '', concat({cut("ends[i]", "s.start")}, '<', upper(s.kind), '>')))"""
+    whole = f"""concat(array_join({pieces}, ''), {cut("element_at(ends, -1)", "length(text)")})"""
+    replaced = _let("sorted", "array_sort(transform(spans, s -> struct(s.start, -s.end as last, s.kind, s.end)))", _let(
+        "ends", _running("sorted.end", "greatest({}, {})".format),
+        _let("parts", f"regexp_extract_all(text, '(?s).{{1,{PART}}}', 0)", whole)))
+    masked = F.expr(f"if(size(spans) = 0, doc.`{text_col}`, {replaced})")
     return with_personal_data(docs, text_col=text_col).select(
         *[masked.alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns])
