@@ -29,6 +29,8 @@ from ridelens.sources.workspace import scratch_table
 MIN_SHARED_BYTES = 100
 FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
+#: Frames that a task reads.
+TASK_FRAMES = 32
 
 #: The seekable format's marks: a frame to skip, and the end of the seek table.
 _SKIPPABLE = 0x184D2A5E
@@ -160,13 +162,13 @@ def write_archives(pages: DataFrame, folder: str, *, date: str = "1970-01-01T00:
     ``MIN_SHARED_BYTES`` that several pages have is stored once, under the
     smallest id; the others become revisit records. A NULL text is an empty
     payload, a NULL url leaves the field out, and a page without an id is stored
-    under an empty one. Each attempt of a task writes files of its own, and the
+    in full under an empty one; the index keeps its NULL. Each attempt of a task writes files of its own, and the
     index names only those of the attempts that counted.
     """
     system, at = _open(folder)
     system.create_dir(at, recursive=True)
     ready = with_revisits(pages.select(id_col, url_col, html_col), id_col=id_col, html_col=html_col).select(
-        F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(url_col), F.col(html_col), F.col("refers_to").cast("string"))
+        F.col(id_col).cast("string"), F.col(url_col), F.col(html_col), F.col("refers_to").cast("string"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None
@@ -178,7 +180,7 @@ def write_archives(pages: DataFrame, folder: str, *, date: str = "1970-01-01T00:
                     writer.close()
                     writer = None
                 writer = writer or ArchiveWriter(f"{folder}/{uuid.uuid4().hex}.warc.zst", frame_bytes)
-                data = record(page, url, payload, hashlib.sha256(payload).hexdigest(), first, date)
+                data = record(page or "", url, payload, hashlib.sha256(payload).hexdigest(), first, date)
                 places.append((page, writer.path, *writer.add(data)))
             columns = zip(*places)
             yield pa.RecordBatch.from_arrays(
@@ -212,7 +214,9 @@ def read_records(index: DataFrame) -> DataFrame:
             types = (pa.string(),) * 5 + (pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    near = index.select("record_id", "archive", "frame", "offset").repartition("archive", "frame")
+    # The index is small, so that Spark would give all of it, and with it all payloads, to a few tasks.
+    frames = index.select("archive", "frame").distinct().count()
+    near = index.select("record_id", "archive", "frame", "offset").repartition(-(-frames // TASK_FRAMES) or 1, "archive", "frame")
     found = near.sortWithinPartitions("archive", "frame", "offset").mapInArrow(read, RECORDS)
     refers_to = F.url_decode(F.regexp_extract("refers_to", "^<urn:page:(.*)>$", 1))
     return found.withColumn("refers_to", refers_to)
