@@ -31,6 +31,8 @@ from ridelens.llm.blocks import TABLE_BUCKET_TEXT, pack, stored_by_block
 
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
+#: Slowest fall of the numbers of things seen once, twice, ..., as a power of the count, that gives proper discounts.
+_SLOWEST = -1.2
 #: Text whose words or pairs make one bucket.
 BUCKET_TEXT = 8 << 20
 #: Training occurrences of a first word that one bucket takes.
@@ -46,16 +48,22 @@ _CORPUS = -1
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
-    """What to multiply counts of 0, 1, ... ``DISCOUNTED`` and more with, given how many
-    things were seen once, twice, ... Where Good-Turing gives no proper discount,
-    half an occurrence is taken off each."""
+    """Good-Turing discounts: what to multiply counts of 0, 1, ... ``DISCOUNTED`` and more with,
+    given how many things were seen once, twice, ...
+
+    A count whose discount is improper, because those numbers jump, gets that of a line
+    fitted to their logarithms instead; the line falls at least as fast as ``_SLOWEST``.
+    """
     k, r = DISCOUNTED, np.arange(1, DISCOUNTED + 1)
+    times = np.flatnonzero(seen) + 1
+    slope = np.polyfit(np.log(times), np.log(seen[times - 1]), 1)[0] if len(times) > 1 else _SLOWEST
+    slope = min(slope, _SLOWEST) + 1
+    fitted = ((1 + 1 / r) ** slope - (k + 1) ** slope) / (1 - (k + 1) ** slope)
     with np.errstate(all="ignore"):
         common = (k + 1) * seen[k] / seen[0]
         d = ((r + 1) * seen[1:k + 1] / (r * seen[:k]) - common) / (1 - common)
-    if not (np.isfinite(d).all() and (d > 0).all() and (d < 1).all()):
-        d = (r - 0.5) / r
-    return np.concatenate(([0.0], d, [1.0]))
+        proper = (d > 0) & (d < 1) & (common < 1)
+    return np.concatenate(([0.0], np.where(proper, d, fitted), [1.0]))
 
 
 @dataclass

@@ -164,6 +164,17 @@ def test_language_model_sums_to_one_and_adds_up(docs, many_blocks):
         assert row.score == pytest.approx(sum(math.log10(probability(u, w)) for u, w in zip([b"", *own[:-1]], own)))
 
 
+def test_discounts_are_good_turing_estimates():
+    # Numbers of words and of pairs seen 1 to 6 times in a corpus with copies: more were seen 5 times than a power law gives.
+    for seen in ([200_420, 57_120, 23_804, 13_644, 12_859, 6_775], [184_712, 23_127, 5_984, 1_951, 2_262, 607]):
+        found, common = language_model.discounts(np.array(seen, float)), 6 * seen[5] / seen[0]
+        turing = [((r + 1) * seen[r] / (r * seen[r - 1]) - common) / (1 - common) for r in range(1, 6)]
+        assert [k for k in range(5) if found[k + 1] != pytest.approx(turing[k])] == [3] and turing[3] > 1
+        assert found[0] == 0 and found[6] == 1 and all(0 < d < 1 for d in found[1:6])
+    for seen in ([0] * 6, [3, 0, 0, 0, 0, 0], [1, 2, 3, 4, 5, 6], [5, 30, 2, 1, 0, 0]):
+        assert all(0 < d < 1 for d in language_model.discounts(np.array(seen, float))[1:6])
+
+
 def test_language_model_adds_up_counts_beyond_32_bits(monkeypatch):
     monkeypatch.setattr(language_model, "CONTEXT_SHARE", 1 << 50)
     row = pa.RecordBatch.from_pylist([{"id": {"id": 1, "training": True}, "text": "a b a c a b"}])
