@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions import text as T
+from ridelens.functions.numeric import round_half_up
+from ridelens.sources.workspace import scratch_table
 
 ID = "book_id"
 
@@ -136,3 +138,26 @@ def approx_corpus_totals(docs: DataFrame, relative_sd: float = 0.01) -> DataFram
     """Estimated distinct tokens (HyperLogLog++, ~1% standard error) and exact total tokens."""
     return words(docs).agg(F.approx_count_distinct("word", relative_sd).alias("distinct_words"),
                            F.count(F.lit(1)).alias("total_words"))
+
+
+def phrases(docs: DataFrame, stop_words=T.STOP_WORDS, min_count: int = 2) -> DataFrame:
+    """Pairs of neighbouring words that occur together more often than chance, with a likelihood-ratio score.
+
+    ``score`` is twice the log-likelihood ratio of the pair's 2 x 2 table, rounded to 2
+    decimals. Pairs with a stop word or a one-letter word are left out, but count
+    towards how often each word begins or ends a pair. Pairs are summed before any
+    join, and those that can't be phrases go first.
+    """
+    own = T.tokens("text")
+    pairs = docs.select(F.explode(F.arrays_zip(F.slice(own, 1, F.greatest(F.size(own) - 1, F.lit(0))).alias("word"),
+                                               F.slice(own, 2, F.greatest(F.size(own), F.lit(0))).alias("next_word"))).alias("pair"))
+    counts = scratch_table(docs.sparkSession, pairs.groupBy("pair.word", "pair.next_word").agg(F.count(F.lit(1)).alias("count")), "word-pairs")
+    total = F.lit(counts.agg(F.sum("count")).first()[0] or 0).cast("double")
+    begins = counts.groupBy("word").agg(F.sum("count").alias("r"))
+    ends = counts.groupBy("next_word").agg(F.sum("count").alias("c"))
+    kept = counts.filter((F.col("count") >= min_count) & T.is_ranked_word("word", stop_words) & T.is_ranked_word("next_word", stop_words))
+    k, r, c = (F.col(name).cast("double") for name in ("count", "r", "c"))
+    term = lambda x, a, b: F.when(x > 0, x * F.log(x * total / (a * b))).otherwise(0.0)
+    ratio = term(k, r, c) + term(r - k, r, total - c) + term(c - k, total - r, c) + term(total - r - c + k, total - r, total - c)
+    return kept.join(begins, "word").join(ends, "next_word").filter(k * total > r * c).select(
+        "word", "next_word", "count", round_half_up(2 * ratio).alias("score"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators import overlap, quality, sampling, text, trips
+from ridelens.operators import arrivals, change, overlap, quality, sampling, text, trips, waiting
 from ridelens.sources import files, schema, tables
 from ridelens.sources.lookup import normalize_missing
 from ridelens.sources.workspace import job_dir
@@ -342,3 +342,37 @@ def peak_trips_underway(spark: SparkSession, folder: str) -> DataFrame:
 
 def shareable_trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return overlap.shareable_trips_by_hour(quality.deduplicate(_clean(spark, folder)), minutes=5)
+
+
+def taxi_shortage_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return waiting.taxi_shortage(quality.deduplicate(_clean(spark, folder)), minutes=30)
+
+
+def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.month_completeness(tables.read_table(spark, folder, "trip_arrivals"), YEAR_START[:10], YEAR_END[:10])
+
+
+def demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return change.demand_shifts(_clean(spark, folder), "2025-01-01", "2025-12-31")
+
+
+def monthly_feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return change.monthly_feed_drift(tables.read_trips(spark, folder))
+
+
+def book_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return text.phrases(_stripped(spark, folder))
+
+
+def clustered_trip_store(spark: SparkSession, folder: str) -> DataFrame:
+    from ridelens.plans.clustered_store import look_ups, write_clustered
+    out = job_dir(spark, "clustered_trip_store", folder)
+    write_clustered(tables.read_trips(spark, folder), out)
+    return look_ups(spark, out)
+
+
+def trip_sketch_store(spark: SparkSession, folder: str) -> DataFrame:
+    from ridelens.plans.sketch_store import recent_periods, write_summaries
+    out = job_dir(spark, "trip_sketch_store", folder)
+    write_summaries(_clean(spark, folder), out, replace_all=True)
+    return recent_periods(spark, out, days=28)
