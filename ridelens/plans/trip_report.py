@@ -183,7 +183,7 @@ def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out
     zones = files.read_csv(spark, zones_csv_path)
     # Small, bounded intermediate results are written once to the shared folder
     # (see run_trip_report); a run that was stopped after that reads them again.
-    keys = (files_version(spark, trips_path), trips_path, *pending)
+    keys = (files_version(spark, trips_path), trips_path, out_dir, *pending)
     cube = kept_table(spark, trip_cube(quality.clean(raw), by=[MONTH]), "monthly_trip_cube", *keys, fresh=fresh)
     month_df = spark.createDataFrame([(m,) for m in pending], f"{MONTH} string")
     # At most one totals row per month; months without trips get zero counts.

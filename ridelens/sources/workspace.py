@@ -6,7 +6,10 @@ shared checkpoint folder (``spark.checkpoint.dir``), never on a machine-local pa
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +49,20 @@ def scratch_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def _definition(df: DataFrame) -> str:
+    """What ``df`` computes, as its plan without the numbers that Spark gives anew each time."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain("extended")
+    return re.sub(r"#\d+L?|plan_id=\d+", "", plan.getvalue())
+
+
 def kept_table(spark: SparkSession, df: DataFrame, purpose: str, *keys: str, fresh: bool = False) -> DataFrame:
-    """A :func:`scratch_table` that a later run with equal ``keys`` reads again.
+    """A :func:`scratch_table` that a later run with equal ``keys`` reads again if it computes the same.
 
-    The keys must tell everything that the rows depend on. ``fresh`` computes the table anew.
+    The keys must tell the versions of what ``df`` reads; what it makes of that is taken
+    from its plan. ``fresh`` computes the table anew.
     """
-    note = job_dir(spark, f"kept/{purpose}", *keys)
+    note = job_dir(spark, f"kept/{purpose}", *keys, _definition(df))
     known = None if fresh else read_parquet_if_present(spark, note, "path string").first()
     if known:
         return spark.read.parquet(known.path)

@@ -7,7 +7,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from ridelens.functions import trips as trip_functions
 from ridelens.operators import quality, text, trips
 from ridelens.plans import book_index, demand, extracts, fare_model, trip_report, word_report
 from ridelens.sources import files, tables, workspace
@@ -60,6 +62,33 @@ def test_monthly_report_resumes_after_a_stop(spark, sf001):
     assert jan.groupBy().sum("trips").first()[0] == clean_jan.count()
 
 
+def test_a_stopped_monthly_report_goes_on_without_a_scan_unless_the_rules_change(spark, sf0001, monkeypatch):
+    out = _tmp()
+    job = (spark, tables.table_path(sf0001, tables.TRIPS), _zones_csv(spark, sf0001), out, "2025-01", "2025-01")
+    scratch = os.path.join(workspace.shared_root(spark).removeprefix("file:"), "ridelens", "scratch")
+    cubes = lambda: {name for name in os.listdir(scratch) if name.startswith("monthly_trip_cube")}
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    def stopped_run():
+        with monkeypatch.context() as m:
+            m.setattr(trip_report, "_csv_lines", stop)
+            with pytest.raises(RuntimeError):
+                trip_report.run_monthly_trip_report(*job)
+
+    stopped_run()
+    known = cubes()
+    stopped_run()
+    assert cubes() == known
+    monkeypatch.setattr(trip_functions, "cleaning_rules", lambda: [("fare_amount <= 20", F.col("fare_amount") > 20)])
+    trip_report.run_monthly_trip_report(*job)
+    assert len(cubes() - known) == 1
+    by_hour = files.read_csv(spark, f"{out}/month=2025-01/report=trips_by_hour", schema="h int, trips bigint")
+    dear = tables.read_trips(spark, sf0001).filter("fare_amount > 20 and date_format(tpep_pickup_datetime, 'yyyy-MM') = '2025-01'")
+    assert by_hour.groupBy().sum("trips").first()[0] == dear.count() > 0
+
+
 def test_empty_month_still_gets_reports(spark, sf0001):
     out = _tmp()
     rows = trip_report.run_monthly_trip_report(spark, tables.table_path(sf0001, tables.TRIPS),
