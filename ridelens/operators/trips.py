@@ -335,8 +335,8 @@ def airport_trip_summary(clean: DataFrame, zones: DataFrame, airport_service_zon
     pickups there, mean fare, mean tip % (NULL tips left out) and the share of
     flat-rate trips (RatecodeID 2), means and shares to 2 decimals.
 
-    Airport ids come from the lookup's service zone; the id list is a small
-    broadcast side whose size is checked before broadcasting.
+    Airport ids come from the lookup's service zone. Spark broadcasts them while they
+    are below the session's threshold, and joins by shuffle beyond it.
     """
     airports = (zones.filter(F.col("service_zone") == F.lit(airport_service_zone))
                 .select(F.col("LocationID").alias("_airport")).distinct())

@@ -11,7 +11,8 @@ from ridelens.sources import tables
 
 SCHEMA = ("fare_amount double, trip_distance double, passenger_count bigint, "
           "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
-T8, T830, T9 = dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 1, 8, 30), dt.datetime(2024, 1, 1, 9)
+START = dt.datetime(2025, 11, 19, 17, 42, 10)
+END = START + dt.timedelta(minutes=23)
 
 
 def _report(df):
@@ -32,12 +33,12 @@ def test_each_rule_counts_its_own_failures(spark):
 
 def test_null_outcomes_are_counted_apart(spark):
     df = spark.createDataFrame([
-        (None, 2.0, 1, T8, T830),          # fare NULL: rule 1, null_rows
-        (0.0, 0.0, None, T8, T830),        # fails rule 1 first, counted once
-        (10.0, 2.0, None, T8, T830),       # passengers NULL: rule 3, null_rows
-        (10.0, 2.0, 1, T8, None),          # dropoff NULL: rule 4, null_rows
-        (10.0, 2.0, 1, T8, T8),            # equal times are valid
-        (float("nan"), 2.0, 1, T8, T830),  # NaN passes > 0
+        (None, 4.7, 3, START, END),          # fare NULL: rule 1, null_rows
+        (-8.25, -1.0, None, START, END),     # fails rule 1 first, counted once
+        (22.4, 5.1, None, START, END),       # passengers NULL: rule 3, null_rows
+        (16.6, 3.9, 2, START, None),         # dropoff NULL: rule 4, null_rows
+        (6.1, 0.3, 4, END, END),             # equal times are valid
+        (float("nan"), 7.7, 5, START, END),  # NaN passes > 0
     ], SCHEMA)
     report = _report(df)
     assert report == [
@@ -72,13 +73,13 @@ def test_report_reconciles_and_matches_tags(spark, odd):
 
 
 def test_summary_rounds_to_one_decimal(spark):
-    rows = [(10.0, 2.0, 1, T8, T830)] * 2 + [(0.0, 2.0, 1, T8, T830)]
+    rows = [(27.3, 8.8, 2, START, END)] * 4 + [(27.3, 8.8, 0, START, END)] * 3
     s = quality.cleaning_summary(spark.createDataFrame(rows, SCHEMA)).first()
-    assert (s.rows_before, s.rows_after, s.rows_removed, s.removed_pct) == (3, 2, 1, 33.3)
+    assert (s.rows_before, s.rows_after, s.rows_removed, s.removed_pct) == (7, 4, 3, 42.9)
 
 
 def test_profile_and_null_counts(spark):
-    df = spark.createDataFrame([(1.0, None, None, T8, T8), (float("nan"), 1.0, None, T8, None)], SCHEMA)
+    df = spark.createDataFrame([(1.0, None, None, START, START), (float("nan"), 1.0, None, START, None)], SCHEMA)
     prof = quality.table_profile(df).collect()
     assert [(r.position, r.column, r.type, r.rows) for r in prof][:3] == [
         (1, "fare_amount", "double", 2), (2, "trip_distance", "double", 2), (3, "passenger_count", "bigint", 2)]
@@ -91,7 +92,7 @@ def test_profile_and_null_counts(spark):
 
 
 def test_duplicates_and_dedup(spark):
-    rows = [(1.0, 2.0, 1, T8, T830)] * 3 + [(float("nan"), None, 1, T8, T830)] * 2 + [(5.0, 2.0, 1, T8, T830)]
+    rows = [(1.0, 2.0, 1, START, END)] * 3 + [(float("nan"), None, 1, START, END)] * 2 + [(5.0, 2.0, 1, START, END)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
     dups = sorted(r.copies for r in quality.duplicate_rows(df).collect())
     assert dups == [2, 3]
