@@ -6,9 +6,11 @@ size, one random offset is added, and a document is emitted once for each whole
 number that its stretch crosses. Neighbours in that order are alike in size, so a
 source's words come close to its target.
 
-The running count within a source is the number of documents in all earlier
-buckets (of similar size, split further by a hash) plus the place within the
-document's own bucket, so no task ever holds a whole source.
+Documents of similar size form a class, split by a hash into as many buckets as its
+number of documents needs. The running count within a source is the number of
+documents in all earlier classes, plus those in earlier buckets of the same class,
+plus the place within the document's own bucket. So no task ever holds a whole
+source, nor all buckets of a large one.
 """
 
 from __future__ import annotations
@@ -47,10 +49,31 @@ def targets(sources: DataFrame, weights: tuple[int, ...], share: float, most: fl
     return full.withColumn("level", level).select("source", "source_size", target.alias("target"))
 
 
-def _bucket(size: Column, key: Column, parts: int) -> list[Column]:
-    """Size class (eight to a doubling) and hash part of a document."""
-    return [F.floor(F.log2(size + 1) * 8).cast("int").alias("size_class"),
-            F.pmod(F.xxhash64(key, size), F.lit(parts)).alias("part")]
+def _bucket(size: Column, key: Column, parts: list[int]) -> list[Column]:
+    """Size class (eight to a doubling) and hash part of a document, given every class's number of parts."""
+    size_class = _size_class(size)
+    return [size_class.alias("size_class"), F.pmod(F.xxhash64(key, size), F.get(F.lit(parts), size_class)).alias("part")]
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log2(size + 1) * 8).cast("int")
+
+
+def _parts(sizes: DataFrame, bucket_rows: int) -> list[int]:
+    """How many buckets each size class needs. A text's words fit an int, so there are fewer than 256 classes."""
+    classes = dict(sizes.groupBy(_size_class(F.col("size"))).count().collect())
+    return [math.ceil(classes.get(k, 1) / bucket_rows) for k in range(max(classes, default=0) + 1)]
+
+
+def _documents_before(buckets: DataFrame) -> DataFrame:
+    """Adds ``before``, the documents of a source in earlier buckets: first summed over classes, then within each."""
+    earlier = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    sum_before = lambda *keys: F.coalesce(F.sum("n").over(earlier(*keys)), F.lit(0))
+    classes = buckets.groupBy("source", "size_class").agg(F.sum("n").alias("n"))
+    classes = classes.select(F.col("source").alias("of"), F.col("size_class").alias("of_class"), sum_before("source", "size_class").alias("in_classes"))
+    within = buckets.withColumn("in_class", sum_before("source", "size_class", "part"))
+    joined = within.join(classes, F.col("source").eqNullSafe(F.col("of")) & (F.col("size_class") == F.col("of_class")))
+    return joined.select("source", "size_class", "part", (F.col("in_classes") + F.col("in_class")).alias("before"))
 
 
 def copies(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0,
@@ -64,17 +87,16 @@ def copies(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, share: float
     result depends only on the rows and ``seed``; which of several equal rows is
     taken is not defined. An empty table gives an empty mixture.
     """
-    parts = max(1, math.ceil(docs.count() / bucket_rows))
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"), F.col(id_col).alias("id"), size.alias("size"))
-    sized = sized.select("*", *_bucket(F.col("size"), F.col("id"), parts))
-    buckets = scratch_table(docs.sparkSession, sized.groupBy("source", "size_class", "part").agg(
+    keys = F.col(source_col).alias("source"), F.col(id_col).alias("id"), size.alias("size")
+    sizes = scratch_table(docs.sparkSession, docs.select(*keys), "mixture-sizes")
+    bucket = _bucket(F.col("size"), F.col("id"), _parts(sizes, bucket_rows))
+    sized = docs.select(F.struct("*").alias("doc"), *keys).select("*", *bucket)
+    buckets = scratch_table(docs.sparkSession, sizes.select("*", *bucket).groupBy("source", "size_class", "part").agg(
         F.count("*").alias("n"), F.sum("size").alias("words")), "mixture-buckets")
     per_source = targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
-    before = Window.partitionBy("source").orderBy("size_class", "part").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.pmod(F.xxhash64("b.source", F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
-    placed = buckets.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    placed = placed.alias("b").join(per_source.alias("s"), F.col("b.source").eqNullSafe(F.col("s.source"))).select(
+    placed = _documents_before(buckets).alias("b").join(per_source.alias("s"), F.col("b.source").eqNullSafe(F.col("s.source"))).select(
         F.col("b.source").alias("of"), F.col("size_class").alias("of_class"), F.col("part").alias("of_part"), "before",
         "source_size", "target", offset.alias("offset"))
     place = F.row_number().over(Window.partitionBy("source", "size_class", "part").orderBy("size", "id"))
