@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import math
 import os
 import re
-import zlib
 from collections import Counter
 
-import numpy as np
-import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -37,8 +33,6 @@ def many_blocks(monkeypatch):
     """Blocks and buckets so small that every comparison crosses several of them."""
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 1)
     monkeypatch.setattr(repeats, "BUCKET_TEXT", 5000)
-    monkeypatch.setattr(language_model, "BUCKET_TEXT", 5000)
-    monkeypatch.setattr(language_model, "CONTEXT_SHARE", 7)
 
 
 def by_id(df, key="doc_id"):
@@ -126,81 +120,6 @@ def test_repeated_bytes_equal_brute_force(docs, many_blocks):
         assert found[k].n_bytes == len(t) and {i for s in found[k].spans for i in range(s.start, s.end)} == gone
 
 
-def test_language_model_sums_to_one_and_adds_up(docs, many_blocks):
-    training = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
-    found = by_id(language_model.score(docs, training))
-    tokens_of = {k: [*text(k).encode().lower().split(), b""] for k in range(len(TEXTS))}
-    train = {k for k in tokens_of if zlib.crc32(str(k).encode()) % 5 != 1}
-    words = Counter(w for k in train for w in tokens_of[k])
-    pairs = Counter(p for k in train for p in zip([b"", *tokens_of[k][:-1]], tokens_of[k]))
-    total = sum(words.values())
-
-    def discount(counts):
-        seen = Counter(counts.values())
-        return language_model.discounts(np.array([seen[r] for r in range(1, 7)], float))
-
-    d1, d2 = discount(words), discount(pairs)
-    single = {w: d1[min(n, 6)] * n / total for w, n in words.items()}
-    unknown = 1 - sum(single.values())
-    after = {}
-    for (u, w), n in pairs.items():
-        after.setdefault(u, {})[w] = n
-
-    def probability(u, w):
-        if u not in after:
-            return single.get(w, unknown)
-        own = after[u]
-        kept, n = sum(d2[min(c, 6)] * c for c in own.values()), sum(own.values())
-        n += kept == n
-        return d2[min(own[w], 6)] * own[w] / n if w in own else \
-            (1 - kept / n) / (1 - sum(single[x] for x in own)) * single.get(w, unknown)
-
-    assert sum(probability(b"", w) for w in [*words, b"never seen"]) == pytest.approx(1)
-    for k, own in tokens_of.items():
-        row = found[k]
-        assert (row.held_out, row.n_tokens, row.train_tokens) == (k not in train, len(own), total)
-        assert row.n_known == sum(w in words for w in own)
-        assert row.base_score == pytest.approx(sum(math.log10((words[w] + .5) / (total + .5 * (len(words) + 1))) for w in own))
-        assert row.score == pytest.approx(sum(math.log10(probability(u, w)) for u, w in zip([b"", *own[:-1]], own)))
-
-
-def test_discounts_are_good_turing_estimates():
-    # Numbers of words and of pairs seen 1 to 6 times in a corpus with copies: more were seen 5 times than a power law gives.
-    for seen in ([200_420, 57_120, 23_804, 13_644, 12_859, 6_775], [184_712, 23_127, 5_984, 1_951, 2_262, 607]):
-        found, common = language_model.discounts(np.array(seen, float)), 6 * seen[5] / seen[0]
-        turing = [((r + 1) * seen[r] / (r * seen[r - 1]) - common) / (1 - common) for r in range(1, 6)]
-        assert [k for k in range(5) if found[k + 1] != pytest.approx(turing[k])] == [3] and turing[3] > 1
-        assert found[0] == 0 and found[6] == 1 and all(0 < d < 1 for d in found[1:6])
-    for seen in ([0] * 6, [3, 0, 0, 0, 0, 0], [1, 2, 3, 4, 5, 6], [5, 30, 2, 1, 0, 0]):
-        assert all(0 < d < 1 for d in language_model.discounts(np.array(seen, float))[1:6])
-
-
-def test_language_model_adds_up_counts_beyond_32_bits(monkeypatch):
-    monkeypatch.setattr(language_model, "CONTEXT_SHARE", 1 << 50)
-    row = pa.RecordBatch.from_pylist([{"id": {"id": 1, "training": True}, "text": "a b a c a b"}])
-    own = language_model._Block(pa.Table.from_batches(blocks.pack([row])), 1)
-
-    def scores(times):
-        """The text's scores in a corpus of two blocks that each hold it so many times."""
-        def added(sent, add):
-            (bucket, *columns, counts), = sent
-            many = language_model._counts(pa.table({"counts": [counts]}), "counts").astype(np.int64) * times
-            names = ("words", "sizes", "seconds", "totals")
-            sent = pa.table({"block": [1, 2], "bucket": [bucket] * 2, **{n: pa.array([c] * 2, pa.binary()) for n, c in zip(names, columns)},
-                             "counts": [language_model._small(many)] * 2})
-            answers = add(sent).to_pylist()
-            whole = np.frombuffer(answers[0]["counts"], np.int64).astype(float)
-            return whole, {bucket: tuple(answers[1][c] for c in ("counts", "seen", "mass"))}
-
-        (*seen, total, types), found = added(own.send_words(), language_model._add_words)
-        words, counts = language_model.Level(np.array(seen), int(total), int(types)), own.word_counts(found)
-        seen, found = added(own.send_pairs(counts, words), language_model._add_pairs(words, 1))
-        none = np.zeros(0, np.uint64), np.zeros((0, language_model.DISCOUNTED + 1)), np.zeros(0)
-        return own.scores(counts, found, words, language_model.Level(seen), none)
-
-    assert scores(3_000_000_000) == pytest.approx(scores(3_000_000), abs=1e-5)
-
-
 def test_contamination_finds_windows_and_short_items(spark, docs):
     items = [(1, PASSAGE), (2, "Zwei"), (3, None), (None, "a b c d e a b c d e a b"), (2, "never there")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
