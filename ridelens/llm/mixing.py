@@ -102,8 +102,9 @@ def copies(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, share: float
     place = F.row_number().over(Window.partitionBy("source", "size_class", "part").orderBy("size", "id"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     crossed = lambda at: F.floor(F.col("offset") + rate * at)
-    joined = sized.withColumn("place", place).join(
-        placed, F.col("source").eqNullSafe(F.col("of")) & (F.col("size_class") == F.col("of_class")) & (F.col("part") == F.col("of_part")))
+    # With plain equality, Spark would drop NULL keys before the join, and count every text's words again to find them.
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in (("source", "of"), ("size_class", "of_class"), ("part", "of_part"))]
+    joined = sized.withColumn("place", place).join(placed, same)
     at = F.col("before") + F.col("place")
     return joined.select("doc", "size", "source_size", "target", (crossed(at) - crossed(at - 1)).alias("copies"))
 
