@@ -13,11 +13,18 @@ from ridelens.streaming.running import Counts, current_counts, start_counting
 BY_WORD = Counts("word string", "count bigint")
 
 
-def text_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per arriving file with its whole UTF-8 content (``text``)."""
+def text_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """One row per arriving file with its whole UTF-8 content (``text``).
+
+    A batch has a fixed cost, so many small files are better limited by bytes than
+    by number; give at most one of the two limits.
+    """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.text(source_dir, wholetext=True).select(F.col("value").alias("text"))
 
 

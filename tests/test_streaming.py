@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import pathlib
 import tempfile
 
 import pytest
@@ -13,6 +14,7 @@ from ridelens.sources import tables
 from ridelens.sources.schema import TRIP_FILE_SCHEMA
 from ridelens.streaming import running, trip_store
 from ridelens.streaming import trips as st
+from ridelens.streaming import words
 
 
 def test_restart_counts_every_row_once(spark, sf0001):
@@ -95,3 +97,14 @@ def test_store_adds_each_record_once(spark):
     spark.read.parquet(f"{store}/records/batch_id=1").write.partitionBy("status", "month").parquet(f"{store}/records/batch_id=2")
     assert {tuple(r) for r in trip_store.store_summary(spark, store).collect()} == expected
     assert trip_store.stored_trips(spark, store).filter(F.col("month") == "2025-05").count() == 2
+
+
+def test_small_text_files_share_a_batch(spark):
+    run = pathlib.Path(tempfile.mkdtemp())
+    (run / "in").mkdir()
+    for i in range(6):
+        (run / "in" / f"{i}.txt").write_text("one two two")  # 11 bytes
+    files = words.text_file_stream(spark, f"{run}/in", max_bytes_per_trigger=33)
+    words.start_word_count(files, f"{run}/out", f"{run}/ckpt").awaitTermination()
+    assert {tuple(r) for r in words.word_count_result(spark, f"{run}/out").collect()} == {("one", 6), ("two", 12)}
+    assert len(list((run / "out" / "batches").glob("batch_id=*"))) == 2
