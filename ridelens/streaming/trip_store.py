@@ -9,8 +9,6 @@ A late record joins its own month by a small file beside the month's others.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,17 +36,18 @@ def _records(spark: SparkSession, store_dir: str) -> DataFrame:
 def load_batch(store_dir: str):
     """foreachBatch function adding a batch's new records to the store (replayable).
 
-    Only months that the batch has are compared with earlier batches.
+    Only months that the batch has are compared with earlier batches. Old and new records
+    are grouped together once, and those first sent in this batch are added.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        status = F.when(all_rules_pass(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-        rows = batch.select("*", status.alias("status"), F.coalesce(pickup_month(), F.lit(NO_MONTH)).alias("month"))
-        received = rows.groupBy("month").agg(F.count(F.lit(1)).alias("received")).collect()
-        earlier = _records(spark, store_dir).filter(
-            (F.col(BATCH_ID) < batch_id) & F.col("month").isin([r.month for r in received])).alias("earlier")
-        same = reduce(lambda a, b: a & b, [F.col(f"new.`{c}`").eqNullSafe(F.col(f"earlier.`{c}`")) for c in [*batch.columns, "month"]])
-        (rows.dropDuplicates().alias("new").join(earlier, same, "left_anti")
+        status = F.when(all_rules_pass(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("status")
+        month = F.coalesce(pickup_month(), F.lit(NO_MONTH)).alias("month")
+        received = batch.groupBy(month).agg(F.count(F.lit(1)).alias("received")).collect()
+        earlier = _records(spark, store_dir).filter((F.col(BATCH_ID) < batch_id) & F.col("month").isin([r.month for r in received]))
+        known = earlier.select(*batch.columns, BATCH_ID).unionByName(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
+        first_sent = known.groupBy(*batch.columns).agg(F.min(BATCH_ID).alias(BATCH_ID))
+        (first_sent.filter(F.col(BATCH_ID) == batch_id).select(*batch.columns, status, month)
          .write.mode("overwrite").partitionBy("status", "month").parquet(f"{store_dir}/records/{BATCH_ID}={batch_id}"))
         (spark.createDataFrame(received, "month string, received bigint").coalesce(1)
          .write.mode("overwrite").parquet(f"{store_dir}/received/{BATCH_ID}={batch_id}"))
