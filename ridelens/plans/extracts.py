@@ -36,7 +36,7 @@ def quarantine_split(spark: SparkSession, trips: DataFrame, out_dir: str) -> Dat
     """
     tagged = quality.tag_failed_rule(trips)
     status = F.when(F.col("failed_rule").isNull(), F.lit(CLEAN_STATUS)).otherwise(F.lit(QUARANTINE_STATUS))
-    files.write_parquet(tagged.withColumn("status", status), out_dir, partition_by=["status"])
+    files.write_parquet(tagged.withColumn("status", status), out_dir, partition_by=["status"], open_files=2)
     return files.read_parquet(spark, out_dir).select(*tagged.columns)
 
 

@@ -110,6 +110,14 @@ def test_quarantine_split_loses_and_repeats_nothing(spark, odd):
     assert extracts.quarantine_table(spark, out).count() + extracts.clean_table(spark, out).count() == raw.count()
 
 
+def test_few_partitions_are_written_side_by_side(spark):
+    out, before = _tmp(), spark.conf.get(files.OPEN_FILES_KEY)
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "cast(id % 2 as int) part")
+    files.write_parquet(rows, out, ["part"], open_files=2)
+    assert sorted(map(tuple, files.read_parquet(spark, out).collect())) == [(i, i % 2) for i in range(100)]
+    assert spark.conf.get(files.OPEN_FILES_KEY) == before
+
+
 def test_word_report_and_sample_extract(spark, sf001):
     out = _tmp()
     books = tables.read_books(spark, sf001)
