@@ -30,7 +30,7 @@ from ridelens.operators import quality
 from ridelens.operators.trip_cube import reports_from_cube, trip_cube
 from ridelens.sources import files
 from ridelens.sources.files import CSV_ROUND_TRIP_OPTIONS
-from ridelens.sources.workspace import files_version, kept_table, scratch_table
+from ridelens.sources.workspace import definition, files_version, kept_table, scratch_table
 
 # Options for formatting report rows as CSV lines the way the CSV writer does.
 CSV_LINE_OPTIONS = {k: v for k, v in CSV_ROUND_TRIP_OPTIONS.items() if k != "header"}
@@ -184,12 +184,13 @@ def _write_months(spark: SparkSession, trips_path: str, zones_csv_path: str, out
     # Small, bounded intermediate results are written once to the shared folder
     # (see run_trip_report); a run that was stopped after that reads them again.
     keys = (files_version(spark, trips_path), trips_path, out_dir, *pending)
-    cube = kept_table(spark, trip_cube(quality.clean(raw), by=[MONTH]), "monthly_trip_cube", *keys, fresh=fresh)
+    cube = trip_cube(quality.clean(raw), by=[MONTH])
+    cube = kept_table(spark, cube, "monthly_trip_cube", *keys, definition(cube), fresh=fresh)
     month_df = spark.createDataFrame([(m,) for m in pending], f"{MONTH} string")
     # At most one totals row per month; months without trips get zero counts.
     per_month, _ = profile_totals(raw, [MONTH])
-    totals = kept_table(spark, month_df.join(F.broadcast(per_month), MONTH, "left").na.fill(0),
-                        "monthly_trip_profile", *keys, fresh=fresh)
+    totals = month_df.join(F.broadcast(per_month), MONTH, "left").na.fill(0)
+    totals = kept_table(spark, totals, "monthly_trip_profile", *keys, definition(totals), fresh=fresh)
     frames = report_frames(raw, cube, zones, top_n=top_n, by=[MONTH], totals=totals)
     lines = None
     for name in REPORTS:
