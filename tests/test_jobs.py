@@ -145,6 +145,26 @@ def test_fare_model_halves_the_baseline_error(spark, sf001):
     assert spark.read.parquet(f"{out}/pred").count() == r.test_rows
 
 
+def test_fare_model_deals_training_rows_evenly(spark, monkeypatch):
+    # Made-up trips, all stored in one piece.
+    trips = spark.range(0, 1000, 1, 1).selectExpr(
+        "3D + id % 20 fare_amount", "1D + id % 20 trip_distance", "1 RatecodeID", "1 PULocationID", "2 DOLocationID", "1 passenger_count",
+        "timestamp_ntz '2025-03-03 10:00:00' + make_dt_interval(id % 50) tpep_pickup_datetime",
+        "timestamp_ntz '2025-03-03 10:20:00' + make_dt_interval(id % 50) tpep_dropoff_datetime")
+    fit, shares = fare_model.fit_fare_model, []
+
+    def fit_and_note(train):
+        shares.extend(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())
+        return fit(train, max_iter=1)
+    monkeypatch.setattr(fare_model, "TASK_ROWS", 200, raising=False)
+    monkeypatch.setattr(fare_model, "fit_fare_model", fit_and_note)
+    out = _tmp()
+    r = fare_model.train_and_score(spark, trips, f"{out}/model", f"{out}/pred",
+                                   "2025-01-01 00:00:00", "2025-04-12 00:00:00", "2026-01-01 00:00:00").first()
+    assert (r.train_rows, r.test_rows) == (800, 200)
+    assert shares == [200] * 4
+
+
 def test_trip_reports_without_writing(spark, sf0001):
     raw = tables.read_trips(spark, sf0001)
     frames = trip_report.trip_reports(raw, tables.read_zones(spark, sf0001))
