@@ -38,7 +38,7 @@ BUCKET_TEXT = 16 << 20
 #: Bytes of a name: few where a false tie only costs a second look, all where it counts.
 SHORT_NAME, FULL_NAME = 5, 8
 
-_SEGMENT = 1 << 18
+_SEGMENT = 1 << 15
 _ANSWERS = "block bigint, step int, bucket int, bits binary"
 
 #: What a search asks: positions, the length of the strings that start there, bytes per name.
@@ -71,19 +71,33 @@ def _names(data: np.ndarray, positions: np.ndarray, length: int, seed: int) -> n
     return names ^ names >> np.uint64(29)
 
 
+def _by_name(names: np.ndarray) -> np.ndarray:
+    """The stable order of names. Sorting numbers is several times faster than sorting
+    places by them, so the upper bits of a name are sorted with its place as lower bits."""
+    bits = np.uint64(len(names).bit_length())
+    packed = np.sort(names >> bits << bits | np.arange(len(names), dtype=np.uint64))
+    order, upper = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), packed >> bits
+    ordered = names[order]
+    mixed = upper[1:][(upper[1:] == upper[:-1]) & (ordered[1:] != ordered[:-1])]
+    if len(mixed):  # a few different names with equal upper bits
+        among = np.isin(upper, mixed)
+        places = order[among]
+        order[among] = places[np.argsort(names[places], kind="stable")]
+    return order
+
+
 def _search(lengths: np.ndarray, length: int) -> Generator[Question, tuple[np.ndarray, np.ndarray], np.ndarray]:
     """Finds a block's strings that occur elsewhere: asks which positions are tied, gets
     a boolean for each and another that tells whether an equal string comes earlier,
     and returns a mask of the starts of repeated strings."""
     ends, size = np.cumsum(lengths), int(lengths.sum())
     end_of = lambda p: ends[np.searchsorted(ends, p, "right")]
-    in_cover = np.zeros(PERIOD, bool)
-    in_cover[list(COVER)] = True
-    from_start = np.arange(size) - np.repeat(ends - lengths, lengths)
-    cover = np.flatnonzero(in_cover[from_start % PERIOD])
-    del from_start
     sure, stretch = length - PERIOD + 1, length + PERIOD - 1
-    cover = cover[cover + sure <= end_of(cover)]
+    periods = -(-lengths // PERIOD)
+    before = np.cumsum(periods) - periods
+    starts = np.repeat(ends - lengths - before * PERIOD, periods) + np.arange(periods.sum()) * PERIOD
+    cover = starts[:, None] + np.array(COVER)
+    cover = cover[cover + sure <= np.repeat(ends, periods)[:, None]]
     tied, _ = yield cover, sure, SHORT_NAME
     cover = cover[tied]
 
@@ -101,9 +115,13 @@ def _search(lengths: np.ndarray, length: int) -> Generator[Question, tuple[np.nd
 
 
 def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Mask of what lies in any of the ranges."""
-    change = np.bincount(starts, minlength=size + 1)[:size + 1] - np.bincount(np.minimum(ends, size), minlength=size + 1)
-    return np.cumsum(change)[:size] > 0
+    """Mask of what lies in any of the ranges, whose starts and ends both ascend."""
+    change = np.zeros(size + 1, np.int8)
+    if len(starts):
+        apart = starts[1:] > ends[:-1]
+        change[starts[np.concatenate(([True], apart))]] = 1
+        change[np.minimum(ends[np.concatenate((apart, [True]))], size)] = -1
+    return np.cumsum(change[:size], dtype=np.int8).view(bool)
 
 
 class _Exchange:
@@ -112,11 +130,18 @@ class _Exchange:
     def __init__(self, data: np.ndarray, question: Question, buckets: int) -> None:
         positions, length, self.width = question
         names = _names(data, positions, length, seed=1)
-        self.names, self.first, self.inverse, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-        self.repeated = counts > 1
-        bucket = _names(data, positions, length, seed=2)[self.first] % np.uint64(buckets)
+        order = _by_name(names)
+        ordered = names[order]
+        new = np.ones(len(names), bool)
+        new[1:] = ordered[1:] != ordered[:-1]
+        self.names, self.first = ordered[new], order[new]
+        self.inverse = np.empty(len(names), np.int64)
+        self.inverse[order] = np.cumsum(new) - 1
+        self.repeated = np.diff(np.flatnonzero(new), append=len(names)) > 1
+        # Small numbers, as these sort faster.
+        bucket = (_names(data, positions, length, seed=2)[self.first] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         self.order = np.argsort(bucket, kind="stable")
-        self.bounds = np.searchsorted(bucket[self.order], np.arange(buckets + 1, dtype=np.uint64))
+        self.bounds = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
 
     def sent(self) -> Iterator[tuple[int, bytes]]:
         raw = self.names[self.order].view(np.uint8).reshape(-1, 8)[:, :self.width]
@@ -159,8 +184,9 @@ def _tied_names(names: pa.Table, step: int, width: int) -> pa.Table:
     whole = np.zeros((sum(map(len, sent)), 8), np.uint8)
     whole[:, :width] = np.concatenate(sent)
     whole = whole.view(np.uint64).ravel()
-    order = np.argsort(whole, kind="stable")
-    same = whole[order][1:] == whole[order][:-1]
+    order = _by_name(whole)
+    ordered = whole[order]
+    same = ordered[1:] == ordered[:-1]
     flags = np.zeros((2, len(whole)), bool)
     flags[1, order[1:]] = same
     flags[0, order[:-1]] = same

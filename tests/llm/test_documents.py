@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -107,6 +108,11 @@ def test_star_links_connect_exactly_the_near_fingerprints(spark):
                 assert top(a) == top(b)
 
 
+def test_order_of_names_is_exact_where_upper_bits_are_equal():
+    names = np.array([1 << 63, 3, 1, (1 << 63) + 1, 2, 3, 1 << 63, 1], np.uint64)
+    assert repeats._by_name(names).tolist() == np.argsort(names, kind="stable").tolist()
+
+
 def test_repeated_bytes_equal_brute_force(docs, many_blocks):
     found = by_id(repeats.remove_repeats(docs, length=200))
     texts = [text(k).encode() for k in range(len(TEXTS))]
